@@ -95,3 +95,23 @@ def panel(spark: SparkSession, folder: str) -> DataFrame:
 
 def dated_panel(spark: SparkSession, folder: str) -> DataFrame:
     return panel_ops.with_month_start(panel(spark, folder))
+
+
+def regular_series(spark: SparkSession, folder: str) -> DataFrame:
+    from panelspark.operators import timeseries
+    return timeseries.regularize(dated_panel(spark, folder))
+
+
+def filled_series(spark: SparkSession, folder: str) -> DataFrame:
+    from panelspark.operators import timeseries
+    return timeseries.fill_gaps(regular_series(spark, folder))
+
+
+def decomposition_plan(spark: SparkSession, folder: str) -> DataFrame:
+    from panelspark.operators.decomposition import stl_decompose
+    return stl_decompose(filled_series(spark, folder))
+
+
+def decomposition(spark: SparkSession, folder: str) -> DataFrame:
+    """The STL table of ``folder``'s demand series, computed on first use in this session."""
+    return materialized(spark, folder, "decomposition", decomposition_plan)
