@@ -1,13 +1,49 @@
-"""Analysis jobs over the panel: correlation rankings (and, below, KPIs and rollups)."""
+"""Analysis jobs over the panel: KPIs, geography, correlation rankings."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from panelspark.operators import correlation
+from panelspark.operators import correlation, kpis
 from panelspark.plans.common import panel
 
 
+def yearly_kpis(spark: SparkSession, folder: str) -> DataFrame:
+    """Demand totals, national temperature, coverage and change against year - 1, for
+    every year and both metrics."""
+    return kpis.yearly_kpis(panel(spark, folder))
+
+
+def approx_yearly_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows and an approximate distinct-province count per year."""
+    return kpis.approx_yearly_coverage(panel(spark, folder))
+
+
+def province_year_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per year, region, province and metric: total and rounded mean temperature."""
+    return kpis.province_summary(panel(spark, folder))
+
+
+def region_hierarchy_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    """Country, region and province totals with demand-weighted parent temperatures."""
+    return kpis.hierarchy_rollup(kpis.province_summary(panel(spark, folder)))
+
+
+def temperature_extremes(spark: SparkSession, folder: str) -> DataFrame:
+    """Hottest and coldest province of every year."""
+    return kpis.temperature_extremes(kpis.province_summary(panel(spark, folder)))
+
+
+def panel_domains(spark: SparkSession, folder: str) -> DataFrame:
+    """Sorted years and provinces of the panel; the latest year is the default."""
+    return kpis.domains(panel(spark, folder))
+
+
+def panel_slice(spark: SparkSession, folder: str) -> DataFrame:
+    """The latest year's rows with travellers as the chosen metric."""
+    return kpis.panel_slice(panel(spark, folder))
+
+
 def demand_temperature_correlation(spark: SparkSession, folder: str) -> DataFrame:
     """Per-province correlation of monthly mean temperature with travellers, shock years
     2020-2021 excluded, at least 13 pairs, ranked ascending."""

@@ -115,3 +115,8 @@ def decomposition_plan(spark: SparkSession, folder: str) -> DataFrame:
 def decomposition(spark: SparkSession, folder: str) -> DataFrame:
     """The STL table of ``folder``'s demand series, computed on first use in this session."""
     return materialized(spark, folder, "decomposition", decomposition_plan)
+
+
+def remember(spark: SparkSession, folder: str, kind: str, path: str) -> None:
+    """Records a freshly written stage so later jobs of this session scan it."""
+    _MATERIALIZED[_key(spark, folder, kind)] = path

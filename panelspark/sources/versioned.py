@@ -1,0 +1,57 @@
+"""A table kept as numbered versions plus an append-only commit log.
+
+Each change writes a complete new version into its own folder and only then appends a
+row to ``_commits``; readers take the latest committed version. A run that stops
+half-way leaves an uncommitted folder nobody reads, and the next commit overwrites it.
+Everything goes through Spark's readers and writers, so the root may be on any file
+system the cluster shares.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from panelspark.workspace import path_exists
+
+COMMITS = T.StructType([
+    T.StructField("version", T.LongType()),
+    T.StructField("path", T.StringType()),
+    T.StructField("note", T.StringType()),
+    T.StructField("committed_at", T.TimestampType()),
+])
+
+
+class VersionedTable:
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.commits = f"{self.root}/_commits"
+
+    def latest(self) -> tuple[int, str | None]:
+        """Latest committed version number and folder (``0, None`` when empty)."""
+        if not path_exists(self.spark, self.commits):
+            return 0, None
+        row = (self.spark.read.schema(COMMITS).parquet(self.commits)
+               .orderBy(F.desc("version")).select("version", "path").first())
+        return (0, None) if row is None else (int(row["version"]), row["path"])
+
+    def current(self, schema: T.StructType | None = None) -> DataFrame | None:
+        """The latest committed version, or ``None`` before the first commit."""
+        _, path = self.latest()
+        if path is None:
+            return None
+        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+        return reader.parquet(path)
+
+    def commit(self, df: DataFrame, note: str = "") -> int:
+        """Writes ``df`` as the next version and records it; returns the version."""
+        version = self.latest()[0] + 1
+        path = f"{self.root}/v{version:08d}"
+        df.write.mode("overwrite").parquet(path)
+        row = [(version, path, note, dt.datetime.now(dt.timezone.utc))]
+        self.spark.createDataFrame(row, COMMITS).coalesce(1).write.mode("append").parquet(self.commits)
+        return version
