@@ -95,8 +95,9 @@ def hierarchy_rollup(summary: DataFrame) -> DataFrame:
     has_temp = F.col("avg_temp").isNotNull()
     weighted = F.sum(F.when(has_temp, F.col("total").cast("double") * F.col("avg_temp")))
     weight = F.sum(F.when(has_temp, F.col("total").cast("double")))
-    level_id = F.grouping_id("ccaa", "province_name")
-    out = (summary.groupingSets([["ccaa", "province_name"], ["ccaa"], []], "year", "metric")
+    level_id = F.grouping_id()
+    out = (summary.groupingSets([["year", "metric", "ccaa", "province_name"], ["year", "metric", "ccaa"],
+                                 ["year", "metric"]], "year", "metric", "ccaa", "province_name")
            .agg(level_id.alias("_level"),
                 F.sum("total").cast(schemas.TOTAL_DECIMAL).alias("total"),
                 F.max("avg_temp").alias("_own"),

@@ -17,11 +17,12 @@ FIRST_YEAR = 2019
 
 
 def stage_climate(raw: DataFrame, min_year: int = FIRST_YEAR,
-                  measures=schemas.CLIMATE_MEASURES) -> DataFrame:
+                  measures=schemas.CLIMATE_MEASURES, carry: tuple[str, ...] = ()) -> DataFrame:
     """Raw weather records -> ``station_id, year, month`` and nine typed measures.
 
     Keeps months 1-12 (annual summaries use 13) of years from ``min_year``; a kept value
     that is not a plain number fails the query. Repeated records stay repeated.
+    ``carry`` names further columns passed through unchanged.
     """
     periods = raw.select("*", split_period("fecha", 1).alias("_year"),
                          split_period("fecha", 2).alias("_month"))
@@ -31,7 +32,7 @@ def stage_climate(raw: DataFrame, min_year: int = FIRST_YEAR,
         F.col("_year").alias("year"),
         F.col("_month").alias("month"),
         *[strict_cast(F.col(src), dtype, name).alias(name) for src, name, dtype in measures],
-        F.col("extracted_at").cast(T.TimestampNTZType()).alias("extracted_at"))
+        F.col("extracted_at").cast(T.TimestampNTZType()).alias("extracted_at"), *carry)
 
 
 def stage_tourism(raw: DataFrame, min_year: int = FIRST_YEAR) -> DataFrame:

@@ -63,15 +63,16 @@ def parse_landed(files: DataFrame) -> DataFrame:
             .drop("_parsed"))
 
 
-def climate_records(files: DataFrame, extracted_at: Column) -> DataFrame:
+def climate_records(files: DataFrame, extracted_at: Column, carry: tuple[str, ...] = ()) -> DataFrame:
     """One raw climate row per record of every valid file, values as written.
 
-    ``extracted_at`` is the one timestamp stamped on the whole run.
+    ``extracted_at`` is the one timestamp stamped on the whole run; ``carry`` names file
+    columns (such as ``modified``) to keep on every row.
     """
     parsed = parse_landed(files).where(F.col("file_state") == OK)
-    return (parsed.select(F.col("path").alias("source_file"), F.explode("records").alias("r"))
+    return (parsed.select(F.col("path").alias("source_file"), *carry, F.explode("records").alias("r"))
             .select(*[F.col(f"r.{f}").alias(f) for f in schemas.CLIMATE_FIELDS],
-                    "source_file", extracted_at.cast("timestamp_ntz").alias("extracted_at")))
+                    "source_file", extracted_at.cast("timestamp_ntz").alias("extracted_at"), *carry))
 
 
 def rejected_files(files: DataFrame) -> DataFrame:

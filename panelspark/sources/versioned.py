@@ -1,8 +1,9 @@
 """A table kept as numbered versions plus an append-only commit log.
 
-Each change writes a complete new version into its own folder and only then appends a
-row to ``_commits``; readers take the latest committed version. A run that stops
-half-way leaves an uncommitted folder nobody reads, and the next commit overwrites it.
+Each change writes a complete new version into its own folder, possibly with companion
+parts (for example the list of loads already merged), and only then appends a row to
+``_commits``. Readers take the latest committed version, so a run that stops half-way
+leaves an uncommitted folder nobody reads, and the next commit overwrites it.
 Everything goes through Spark's readers and writers, so the root may be on any file
 system the cluster shares.
 """
@@ -39,19 +40,20 @@ class VersionedTable:
                .orderBy(F.desc("version")).select("version", "path").first())
         return (0, None) if row is None else (int(row["version"]), row["path"])
 
-    def current(self, schema: T.StructType | None = None) -> DataFrame | None:
-        """The latest committed version, or ``None`` before the first commit."""
+    def current(self, part: str = "data", schema: T.StructType | None = None) -> DataFrame | None:
+        """A part of the latest committed version, or ``None`` before the first commit."""
         _, path = self.latest()
         if path is None:
             return None
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
-        return reader.parquet(path)
+        return reader.parquet(f"{path}/{part}")
 
-    def commit(self, df: DataFrame, note: str = "") -> int:
-        """Writes ``df`` as the next version and records it; returns the version."""
+    def commit(self, parts: dict[str, DataFrame], note: str = "") -> int:
+        """Writes ``parts`` as the next version, then records it; returns the version."""
         version = self.latest()[0] + 1
         path = f"{self.root}/v{version:08d}"
-        df.write.mode("overwrite").parquet(path)
+        for name, df in parts.items():
+            df.write.mode("overwrite").parquet(f"{path}/{name}")
         row = [(version, path, note, dt.datetime.now(dt.timezone.utc))]
         self.spark.createDataFrame(row, COMMITS).coalesce(1).write.mode("append").parquet(self.commits)
         return version
