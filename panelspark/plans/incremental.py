@@ -17,7 +17,7 @@ from panelspark.operators import staging, upsert
 from panelspark.plans import common
 from panelspark.sources import landed
 from panelspark.sources.versioned import VersionedTable
-from panelspark.workspace import new_job_dir, path_exists
+from panelspark.workspace import new_job_dir
 
 STAGED_UPSERT_COLUMNS = [c for c in schemas.STAGED_CLIMATE_COLUMNS if c != "extracted_at"] + ["landed_at"]
 
@@ -132,8 +132,9 @@ def resumable_climate_ingest(spark: SparkSession, files: DataFrame, state_dir: s
     done_log = f"{state_dir}/done"
     run = common.run_timestamp()
     run_id = new_job_dir(spark, "chunk").rsplit("-", 1)[-1]
-    done = spark.read.schema(DONE).parquet(done_log) if path_exists(spark, done_log) else None
-    pending = files if done is None else files.join(done.select("path"), "path", "left_anti")
+    spark.createDataFrame([], DONE).write.mode("append").parquet(done_log)   # creates the log if absent
+    done = spark.read.schema(DONE).parquet(done_log)
+    pending = files.join(done.select("path"), "path", "left_anti")
     # One scan of the source: pending files land in an inbox partitioned by chunk, and
     # each chunk then reads only its own partition.
     if pending.isEmpty():
@@ -155,10 +156,10 @@ def resumable_climate_ingest(spark: SparkSession, files: DataFrame, state_dir: s
 def resumable_table(spark: SparkSession, state_dir: str) -> DataFrame:
     """The raw climate rows of every logged chunk."""
     done_log = f"{state_dir}/done"
-    if not path_exists(spark, done_log):
-        return spark.createDataFrame([], schemas.RAW_CLIMATE)
     dirs = [r["rows_dir"] for r in spark.read.schema(DONE).parquet(done_log)
             .select("rows_dir").distinct().collect()]
+    if not dirs:
+        return spark.createDataFrame([], schemas.RAW_CLIMATE)
     return spark.read.schema(schemas.RAW_CLIMATE).parquet(*dirs)
 
 

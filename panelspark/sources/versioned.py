@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from panelspark.workspace import path_exists
 
 COMMITS = T.StructType([
     T.StructField("version", T.LongType()),
@@ -31,11 +30,11 @@ class VersionedTable:
         self.spark = spark
         self.root = root.rstrip("/")
         self.commits = f"{self.root}/_commits"
+        # an empty append creates the log if it is absent and changes nothing otherwise
+        spark.createDataFrame([], COMMITS).write.mode("append").parquet(self.commits)
 
     def latest(self) -> tuple[int, str | None]:
         """Latest committed version number and folder (``0, None`` when empty)."""
-        if not path_exists(self.spark, self.commits):
-            return 0, None
         row = (self.spark.read.schema(COMMITS).parquet(self.commits)
                .orderBy(F.desc("version")).select("version", "path").first())
         return (0, None) if row is None else (int(row["version"]), row["path"])

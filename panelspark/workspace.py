@@ -31,12 +31,3 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_job_dir(spark: SparkSession, job: str) -> str:
     """A folder of its own for one run of ``job``, under the checkpoint root."""
     return f"{checkpoint_root(spark)}/panelspark/{job}-{uuid.uuid4().hex[:12]}"
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a Parquet table exists at ``path`` (on any file system Spark can read)."""
-    try:
-        spark.read.parquet(path).schema
-    except Exception:  # the reader raises when the folder is absent or empty
-        return False
-    return True
