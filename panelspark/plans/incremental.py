@@ -160,7 +160,7 @@ def resumable_table(spark: SparkSession, state_dir: str) -> DataFrame:
             .select("rows_dir").distinct().collect()]
     if not dirs:
         return spark.createDataFrame([], schemas.RAW_CLIMATE)
-    return spark.read.schema(schemas.RAW_CLIMATE).parquet(*dirs)
+    return spark.read.schema(schemas.RAW_CLIMATE).parquet(*dirs).select(*schemas.RAW_CLIMATE.fieldNames())
 
 
 # ---------------------------------------------------------------- panel from curated tables

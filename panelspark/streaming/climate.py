@@ -60,9 +60,10 @@ def start_climate_ingest(spark: SparkSession, landing_dir: str, target: str, che
 
 def ingested_rows(spark: SparkSession, target: str) -> DataFrame:
     """Raw climate rows written so far."""
-    return spark.read.schema(schemas.RAW_CLIMATE).parquet(f"{target}/rows")
+    return (spark.read.schema(schemas.RAW_CLIMATE).parquet(f"{target}/rows")
+            .select(*schemas.RAW_CLIMATE.fieldNames()))
 
 
 def rejected(spark: SparkSession, target: str) -> DataFrame:
     """Files set aside so far."""
-    return spark.read.schema("path string, length bigint").parquet(f"{target}/rejected")
+    return spark.read.schema("path string, length bigint").parquet(f"{target}/rejected").select("path", "length")
