@@ -13,7 +13,7 @@ SQL_DIR = Path(__file__).with_name("sql")
 
 # Shared layers, each reading only the ones before it.
 LAYERS = ("landed_files", "raw_climate", "staged_climate", "mapped_weather", "weather", "staged_tourism",
-          "demand", "panel", "summary", "correlation", "regular", "filled")
+          "demand", "panel", "summary", "correlation", "regular", "filled", "classified")
 
 # Jobs whose result the SQL states exactly (no run-time columns such as extraction times).
 JOBS = (
@@ -24,7 +24,7 @@ JOBS = (
     "province_year_summary", "region_hierarchy_rollup", "temperature_extremes",
     "demand_temperature_correlation", "correlation_summary", "top_bottom_correlations",
     "correlation_both_metrics", "regularize_series", "missing_months", "gap_filled_series",
-    "monthly_profile", "busiest_quietest_month",
+    "monthly_profile", "busiest_quietest_month", "tourism_upsert", "climate_upsert", "load_counts",
 )
 
 
