@@ -31,14 +31,18 @@ def merge_tourism_loads(spark: SparkSession, table: VersionedTable, staged: Data
     was new.
     """
     merged = table.current("loads")
-    new = upsert.unmerged(staged, merged)
-    if new.isEmpty():
-        return None
-    data = upsert.merge_curated(table.current("data"), upsert.summarize_loads(new))
-    loads = new.select("extracted_at").distinct()
-    if merged is not None:
-        loads = merged.unionByName(loads).distinct()
-    return table.commit({"data": data, "loads": loads}, note="tourism loads")
+    # the new rows are read three times (emptiness, summary, load list): keep them
+    new = upsert.unmerged(staged, merged).persist()
+    try:
+        if new.isEmpty():
+            return None
+        data = upsert.merge_curated(table.current("data"), upsert.summarize_loads(new))
+        loads = new.select("extracted_at").distinct()
+        if merged is not None:
+            loads = merged.unionByName(loads).distinct()
+        return table.commit({"data": data, "loads": loads}, note="tourism loads")
+    finally:
+        new.unpersist()
 
 
 def _time_batches(df: DataFrame, column: str, parts: int) -> list[DataFrame]:
@@ -96,11 +100,14 @@ def staged_with_landing(files: DataFrame, at) -> DataFrame:
 
 def merge_climate_files(spark: SparkSession, table: VersionedTable, files: DataFrame) -> int | None:
     """Replaces the station-years of newly landed files in the staged weather table."""
-    batch = staged_with_landing(files, common.run_timestamp())
-    if batch.isEmpty():
-        return None
-    return table.commit({"data": upsert.merge_station_years(table.current("data"), batch)},
-                        note="climate files")
+    batch = staged_with_landing(files, common.run_timestamp()).persist()
+    try:
+        if batch.isEmpty():
+            return None
+        return table.commit({"data": upsert.merge_station_years(table.current("data"), batch)},
+                            note="climate files")
+    finally:
+        batch.unpersist()
 
 
 def climate_upsert(spark: SparkSession, folder: str, batches: int = 4) -> DataFrame:
