@@ -76,3 +76,8 @@ def province_insights(spark: SparkSession, folder: str) -> DataFrame:
     return insights.province_insights(
         busiest, insights.seasonal_extremes(insights.seasonal_profile(stl)),
         insights.residual_extremes(stl), insights.trend_change(annual), insights.shock_impact(annual))
+
+
+def seasonality_strength(spark: SparkSession, folder: str) -> DataFrame:
+    """How strongly trend and season shape each province's demand (0 to 1)."""
+    return insights.seasonality_strength(decomposition(spark, folder))
