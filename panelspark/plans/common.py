@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelspark.operators import panel as panel_ops
-from panelspark.operators import staging
+from panelspark.operators import staging, timeseries
+from panelspark.operators.decomposition import stl_decompose
 from panelspark.sources import landed
 from panelspark.sources.tables import read_table
 from panelspark.workspace import new_job_dir
@@ -44,9 +45,15 @@ def tourism_loads(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "tourism_loads")
 
 
-def raw_climate(spark: SparkSession, folder: str, at: Column | None = None) -> DataFrame:
-    """Raw climate rows of every valid landed file (what the ingestion writes)."""
-    return landed.climate_records(climate_files(spark, folder), at if at is not None else run_timestamp())
+def raw_climate_plan(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw climate rows of every valid landed file, parsed from the landed text."""
+    return landed.climate_records(climate_files(spark, folder), run_timestamp())
+
+
+def raw_climate(spark: SparkSession, folder: str) -> DataFrame:
+    """The raw climate table: the landed files are parsed once and the rows written, so
+    the stages after it scan columns instead of parsing JSON again."""
+    return materialized(spark, folder, "raw_climate", raw_climate_plan)
 
 
 def staged_climate(spark: SparkSession, folder: str) -> DataFrame:
@@ -98,17 +105,14 @@ def dated_panel(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def regular_series(spark: SparkSession, folder: str) -> DataFrame:
-    from panelspark.operators import timeseries
     return timeseries.regularize(dated_panel(spark, folder))
 
 
 def filled_series(spark: SparkSession, folder: str) -> DataFrame:
-    from panelspark.operators import timeseries
     return timeseries.fill_gaps(regular_series(spark, folder))
 
 
 def decomposition_plan(spark: SparkSession, folder: str) -> DataFrame:
-    from panelspark.operators.decomposition import stl_decompose
     return stl_decompose(filled_series(spark, folder))
 
 

@@ -47,9 +47,13 @@ def run_ingest_tourism(spark: SparkSession, downloaded: DataFrame, mapping: Data
 
 
 def ingest_climate(spark: SparkSession, folder: str) -> DataFrame:
-    """Loads every landed weather file into a fresh raw climate table."""
+    """Loads every landed weather file into a fresh raw climate table; later stages of
+    this session read that table."""
     target = f"{new_job_dir(spark, 'ingest_climate')}/raw_aemet_climate"
-    return run_ingest_climate(spark, common.climate_files(spark, folder), target)[0]
+    table, counts = run_ingest_climate(spark, common.climate_files(spark, folder), target)
+    if counts["loaded"]:
+        common.remember(spark, folder, "raw_climate", target)
+    return table
 
 
 def rejected_climate_files(spark: SparkSession, folder: str) -> DataFrame:
