@@ -49,7 +49,7 @@ def parse_landed(files: DataFrame) -> DataFrame:
     ``from_json`` alone would wrap a lone object into an array, hence the check on the
     first character, and would keep ``[null]``, hence the check on the elements.
     """
-    parsed = F.from_json(F.col("content"), schemas.CLIMATE_ARRAY)
+    parsed = F.col("_parsed")
     is_array = F.regexp_like(F.col("content"), F.lit(r"^\s*\["))
     valid = parsed.isNotNull() & is_array & F.forall(parsed, lambda r: r.isNotNull())
     empty = F.col("content").isNull() | (F.col("length") == 0) | (F.col("content") == "")
@@ -57,8 +57,9 @@ def parse_landed(files: DataFrame) -> DataFrame:
              .when(~F.coalesce(valid, F.lit(False)), F.lit(CORRUPT))
              .when(F.size(parsed) == 0, F.lit(NO_RECORDS))
              .otherwise(F.lit(OK)))
-    return (files.withColumn("_parsed", parsed)
-            .withColumn("file_state", state.alias("file_state"))
+    # the text is parsed once; state and records read the parsed column
+    return (files.withColumn("_parsed", F.from_json(F.col("content"), schemas.CLIMATE_ARRAY))
+            .withColumn("file_state", state)
             .withColumn("records", F.when(F.col("file_state") == OK, F.col("_parsed")))
             .drop("_parsed"))
 
