@@ -1,10 +1,10 @@
 """Merges that keep curated tables current without re-reading every load.
 
 Curated demand: one row per (province, metric, year, month) with the largest value
-over all loads, the first and last load time and the number of loads. The merge is a
-full outer join of the current table with one aggregate of the new loads; MAX, MIN and
-a count of distinct loads are all order-independent, and loads already merged are
-skipped, so merging a load twice changes nothing.
+over all loads, the first and last load time and the set of load times (its size is
+the number of loads). The merge is a full outer join of the current rows with one
+aggregate of the new rows; MAX, MIN and set union are order-independent and idempotent,
+so merging a load twice, or in pieces, changes nothing.
 
 Staged weather: a station-year is replaced as a whole by the rows of its most recently
 landed file; other station-years stay as they are.
@@ -20,33 +20,34 @@ STATION_YEAR = ["station_id", "year"]
 
 
 def summarize_loads(staged: DataFrame) -> DataFrame:
-    """Per curated key: largest value, first and last load time, number of loads."""
+    """Per curated key: largest value, first and last load time, set of load times."""
     return (staged.groupBy(*CURATED_KEYS)
             .agg(F.max("value").alias("value"), F.min("extracted_at").alias("first_loaded"),
                  F.max("extracted_at").alias("last_loaded"),
-                 F.count_distinct("extracted_at").alias("loads")))
-
-
-def unmerged(staged: DataFrame, merged_loads: DataFrame | None) -> DataFrame:
-    """Rows of loads not merged yet (a load is identified by its extraction time)."""
-    if merged_loads is None:
-        return staged
-    return staged.join(merged_loads, "extracted_at", "left_anti")
+                 F.array_sort(F.collect_set("extracted_at")).alias("load_times")))
 
 
 def merge_curated(current: DataFrame | None, summary: DataFrame) -> DataFrame:
-    """Current curated rows combined with a summary of new loads."""
+    """Current curated rows combined with a summary of new rows."""
     if current is None:
-        return summary.select(*CURATED_KEYS, "value", "first_loaded", "last_loaded", "loads")
+        return summary.select(*CURATED_KEYS, "value", "first_loaded", "last_loaded", "load_times")
     new = summary.select(*CURATED_KEYS, *[F.col(c).alias(f"_n_{c}") for c in
-                                          ("value", "first_loaded", "last_loaded", "loads")])
+                                          ("value", "first_loaded", "last_loaded", "load_times")])
     both = current.join(new, CURATED_KEYS, "full_outer")
+    empty = F.array().cast("array<timestamp_ntz>")
     return both.select(
         *CURATED_KEYS,
         F.greatest("value", "_n_value").alias("value"),
         F.least("first_loaded", "_n_first_loaded").alias("first_loaded"),
         F.greatest("last_loaded", "_n_last_loaded").alias("last_loaded"),
-        (F.coalesce(F.col("loads"), F.lit(0)) + F.coalesce(F.col("_n_loads"), F.lit(0))).alias("loads"))
+        F.array_sort(F.array_union(F.coalesce("load_times", empty), F.coalesce("_n_load_times", empty)))
+        .alias("load_times"))
+
+
+def curated_view(curated: DataFrame) -> DataFrame:
+    """The curated table as published: the number of loads instead of their times."""
+    return curated.select(*CURATED_KEYS, "value", "first_loaded", "last_loaded",
+                          F.size("load_times").cast("bigint").alias("loads"))
 
 
 def merge_station_years(current: DataFrame | None, batch: DataFrame) -> DataFrame:

@@ -1,8 +1,9 @@
 """Incremental jobs: merges into curated tables and an ingestion that can resume.
 
-Curated tables are :class:`~panelspark.sources.versioned.VersionedTable` folders: a
-merge writes a whole new version and its companion parts, then commits, so a stopped
-merge is never visible and re-running it is harmless.
+Curated tables are year-partitioned Parquet tables. A merge reads the partitions its
+batch touches, combines them with the batch, and replaces just those partitions
+(:mod:`panelspark.sources.partitioned`). Every merge is idempotent and independent of
+order, so a merge repeated after a failure, or a batch arriving twice, changes nothing.
 """
 
 from __future__ import annotations
@@ -16,33 +17,37 @@ from panelspark.operators import panel as panel_ops
 from panelspark.operators import staging, upsert
 from panelspark.plans import common
 from panelspark.sources import landed
-from panelspark.sources.versioned import VersionedTable
+from panelspark.sources.partitioned import ensure_table, read_table, replace_partitions
 from panelspark.workspace import new_job_dir
 
-STAGED_UPSERT_COLUMNS = [c for c in schemas.STAGED_CLIMATE_COLUMNS if c != "extracted_at"] + ["landed_at"]
+# ---------------------------------------------------------------- demand
+
+CURATED_STORED = T.StructType([
+    T.StructField("province_name", T.StringType()), T.StructField("metric", T.StringType()),
+    T.StructField("year", T.IntegerType()), T.StructField("month", T.IntegerType()),
+    T.StructField("value", schemas.MEASURE_DECIMAL),
+    T.StructField("first_loaded", T.TimestampNTZType()), T.StructField("last_loaded", T.TimestampNTZType()),
+    T.StructField("load_times", T.ArrayType(T.TimestampNTZType())),
+])
 
 
-# ---------------------------------------------------------------- demand
+def curated_demand(spark: SparkSession, path: str) -> DataFrame:
+    """The curated demand table at ``path`` as published (with the number of loads)."""
+    ensure_table(spark, path, CURATED_STORED, ["year"])
+    return upsert.curated_view(read_table(spark, path, CURATED_STORED))
 
-def merge_tourism_loads(spark: SparkSession, table: VersionedTable, staged: DataFrame) -> int | None:
-    """Merges whole loads of staged demand rows into the curated table.
 
-    Loads merged before are skipped. Returns the new version, or ``None`` when nothing
-    was new.
+def merge_tourism_loads(spark: SparkSession, path: str, staged: DataFrame) -> DataFrame:
+    """Merges staged demand rows into the curated table at ``path``.
+
+    Only the years present in ``staged`` are read and rewritten. Returns the distinct
+    provinces the merge touched.
     """
-    merged = table.current("loads")
-    # the new rows are read three times (emptiness, summary, load list): keep them
-    new = upsert.unmerged(staged, merged).persist()
-    try:
-        if new.isEmpty():
-            return None
-        data = upsert.merge_curated(table.current("data"), upsert.summarize_loads(new))
-        loads = new.select("extracted_at").distinct()
-        if merged is not None:
-            loads = merged.unionByName(loads).distinct()
-        return table.commit({"data": data, "loads": loads}, note="tourism loads")
-    finally:
-        new.unpersist()
+    ensure_table(spark, path, CURATED_STORED, ["year"])
+    summary = upsert.summarize_loads(staged)
+    current = read_table(spark, path, CURATED_STORED).join(summary.select("year").distinct(), "year", "left_semi")
+    replace_partitions(upsert.merge_curated(current, summary).select(*CURATED_STORED.fieldNames()), path, ["year"])
+    return staged.select("province_name").distinct()
 
 
 def _time_batches(df: DataFrame, column: str, parts: int) -> list[DataFrame]:
@@ -68,28 +73,21 @@ def _time_batches(df: DataFrame, column: str, parts: int) -> list[DataFrame]:
 def tourism_upsert(spark: SparkSession, folder: str, batches: int = 4) -> DataFrame:
     """Merges the raw demand table's loads, in time order and in batches, into a curated
     table keyed by province, metric and month."""
-    table = VersionedTable(spark, f"{new_job_dir(spark, 'tourism_upsert')}/curated_tourism")
-    staged = common.staged_tourism(spark, folder)
-    for batch in _time_batches(staged, "extracted_at", batches):
-        merge_tourism_loads(spark, table, batch)
-    return curated_or_empty(spark, table)
-
-
-CURATED_SCHEMA = T.StructType([
-    T.StructField("province_name", T.StringType()), T.StructField("metric", T.StringType()),
-    T.StructField("year", T.IntegerType()), T.StructField("month", T.IntegerType()),
-    T.StructField("value", schemas.MEASURE_DECIMAL),
-    T.StructField("first_loaded", T.TimestampNTZType()), T.StructField("last_loaded", T.TimestampNTZType()),
-    T.StructField("loads", T.LongType()),
-])
+    path = f"{new_job_dir(spark, 'tourism_upsert')}/curated_tourism"
+    for batch in _time_batches(common.staged_tourism(spark, folder), "extracted_at", batches):
+        merge_tourism_loads(spark, path, batch)
+    return curated_demand(spark, path)
 
 
-def curated_or_empty(spark: SparkSession, table: VersionedTable) -> DataFrame:
-    current = table.current("data")
-    return current if current is not None else spark.createDataFrame([], CURATED_SCHEMA)
+# ---------------------------------------------------------------- weather
 
+STAGED_UPSERT_COLUMNS = [c for c in schemas.STAGED_CLIMATE_COLUMNS if c != "extracted_at"] + ["landed_at"]
+STAGED_STORED = T.StructType(
+    [T.StructField("station_id", T.StringType()), T.StructField("year", T.IntegerType()),
+     T.StructField("month", T.IntegerType())]
+    + [T.StructField(name, dtype) for _, name, dtype in schemas.CLIMATE_MEASURES]
+    + [T.StructField("landed_at", T.TimestampType())])
 
-# ---------------------------------------------------------------- weather
 
 def staged_with_landing(files: DataFrame, at) -> DataFrame:
     """Staged weather rows of landed files, each with its file's landing time."""
@@ -98,28 +96,30 @@ def staged_with_landing(files: DataFrame, at) -> DataFrame:
     return staged.withColumnRenamed("modified", "landed_at").select(*STAGED_UPSERT_COLUMNS)
 
 
-def merge_climate_files(spark: SparkSession, table: VersionedTable, files: DataFrame) -> int | None:
-    """Replaces the station-years of newly landed files in the staged weather table."""
-    batch = staged_with_landing(files, common.run_timestamp()).persist()
-    try:
-        if batch.isEmpty():
-            return None
-        return table.commit({"data": upsert.merge_station_years(table.current("data"), batch)},
-                            note="climate files")
-    finally:
-        batch.unpersist()
+def staged_weather(spark: SparkSession, path: str) -> DataFrame:
+    ensure_table(spark, path, STAGED_STORED, ["year"])
+    return read_table(spark, path, STAGED_STORED)
+
+
+def merge_climate_files(spark: SparkSession, path: str, files: DataFrame) -> DataFrame:
+    """Replaces the station-years of newly landed files in the staged weather table.
+
+    Only the years the batch touches are read and rewritten. Returns the distinct
+    stations the merge touched.
+    """
+    batch = staged_with_landing(files, common.run_timestamp())
+    current = staged_weather(spark, path).join(batch.select("year").distinct(), "year", "left_semi")
+    replace_partitions(upsert.merge_station_years(current, batch).select(*STAGED_STORED.fieldNames()),
+                       path, ["year"])
+    return batch.select("station_id").distinct()
 
 
 def climate_upsert(spark: SparkSession, folder: str, batches: int = 4) -> DataFrame:
     """Keeps a staged weather table current by merging landed files in landing order."""
-    table = VersionedTable(spark, f"{new_job_dir(spark, 'climate_upsert')}/staged_climate")
+    path = f"{new_job_dir(spark, 'climate_upsert')}/staged_climate"
     for batch in _time_batches(common.climate_files(spark, folder), "modified", batches):
-        merge_climate_files(spark, table, batch)
-    current = table.current("data")
-    if current is None:
-        empty = staged_with_landing(common.climate_files(spark, folder).limit(0), common.run_timestamp())
-        return empty
-    return current
+        merge_climate_files(spark, path, batch)
+    return staged_weather(spark, path)
 
 
 # ---------------------------------------------------------------- resumable ingestion

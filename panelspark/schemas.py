@@ -101,3 +101,15 @@ PANEL_COLUMNS = WEATHER_COLUMNS + ["tourists", "overnight_stays", "avg_stay_days
 # Demand metric codes of the raw table and the panel column each becomes.
 METRIC_COLUMNS = (("viajeros", "tourists"), ("pernoctaciones", "overnight_stays"))
 PANEL_METRICS = ("tourists", "overnight_stays")
+
+PANEL = T.StructType([
+    T.StructField("province_name", T.StringType()), T.StructField("ccaa", T.StringType()),
+    T.StructField("year", T.IntegerType()), T.StructField("month", T.IntegerType()),
+    T.StructField("avg_temp", IMPUTED_DECIMAL), T.StructField("avg_max_temp", IMPUTED_DECIMAL),
+    T.StructField("avg_min_temp", IMPUTED_DECIMAL),
+    T.StructField("precipitation", MEASURE_DECIMAL), T.StructField("sunshine_hours", MEASURE_DECIMAL),
+    T.StructField("sunny_days", T.IntegerType()), T.StructField("cloudy_days", T.IntegerType()),
+    T.StructField("humidity", MEASURE_DECIMAL), T.StructField("avg_wind", MEASURE_DECIMAL),
+    T.StructField("tourists", MEASURE_DECIMAL), T.StructField("overnight_stays", MEASURE_DECIMAL),
+    T.StructField("avg_stay_days", RATIO_DECIMAL),
+])

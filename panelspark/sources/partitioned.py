@@ -1,0 +1,28 @@
+"""Partitioned Parquet tables whose partitions are replaced one by one.
+
+A merge writes only the partitions it touched: Spark's dynamic partition overwrite stages
+the new partitions and swaps them in when the write commits, leaving every other
+partition as it is. Merges built on it are idempotent, so a merge repeated after a
+failure gives the same table.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
+
+
+def ensure_table(spark: SparkSession, path: str, schema: T.StructType, partition_by: list[str]) -> None:
+    """Creates the table folder if absent (an empty append changes nothing otherwise)."""
+    spark.createDataFrame([], schema).write.mode("append").partitionBy(*partition_by).parquet(path)
+
+
+def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The table with its declared schema, columns in declared order."""
+    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
+
+
+def replace_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
+    """Replaces the partitions present in ``df``; other partitions stay untouched."""
+    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*partition_by).parquet(path))

@@ -2,44 +2,61 @@
 
 Two streams feed two curated tables: landed weather files replace their station-years
 in the staged weather table, demand loads merge into the curated demand table. After
-each batch the panel is rebuilt from both tables and committed as a new version, so
+each batch the panel rows of the provinces it touched are rebuilt from both tables, so
 imputation sees values of later years as they arrive and demand maxima rise with later
-loads. Commits from the two streams are serialised by one lock in the driver.
+loads. The panel is partitioned by a hash bucket of the province, and a rebuild replaces
+only the buckets of touched provinces (imputation needs every year of a province).
+Merges and rebuilds from the two streams are serialised by one lock in the driver.
 """
 
 from __future__ import annotations
 
 import threading
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from panelspark.plans.incremental import curated_or_empty, merge_climate_files, panel_from_curated
-from panelspark.sources.versioned import VersionedTable
+from panelspark import schemas
+from panelspark.plans.incremental import (curated_demand, merge_climate_files, panel_from_curated,
+                                          staged_weather)
+from panelspark.sources.partitioned import ensure_table, read_table, replace_partitions
 from panelspark.streaming.climate import landed_stream
 from panelspark.streaming.tourism import start_tourism_curation
 
+PANEL_STORED = T.StructType(schemas.PANEL.fields + [T.StructField("bucket", T.IntegerType())])
+
 
 class PanelRefresh:
-    """State folders of a refreshing panel under ``root``."""
+    """State tables of a refreshing panel under ``root``."""
 
-    def __init__(self, spark: SparkSession, root: str, mapping: DataFrame):
+    def __init__(self, spark: SparkSession, root: str, mapping: DataFrame, buckets: int = 64):
         self.spark = spark
         self.root = root.rstrip("/")
         self.mapping = mapping
-        self.weather = VersionedTable(spark, f"{self.root}/staged_climate")
-        self.demand = VersionedTable(spark, f"{self.root}/curated_tourism")
-        self.panel = VersionedTable(spark, f"{self.root}/panel")
+        self.buckets = buckets
+        self.weather_path = f"{self.root}/staged_climate"
+        self.demand_path = f"{self.root}/curated_tourism"
+        self.panel_path = f"{self.root}/panel"
         self.lock = threading.Lock()
+        ensure_table(spark, self.panel_path, PANEL_STORED, ["bucket"])
+
+    def _bucket(self, name: Column) -> Column:
+        return F.pmod(F.xxhash64(name), F.lit(self.buckets)).cast("int")
 
-    def rebuild(self) -> None:
-        """Rebuilds and commits the panel from the current weather and demand tables."""
-        with self.lock:
-            weather = self.weather.current("data")
-            if weather is None:
-                return
-            demand = curated_or_empty(self.spark, self.demand)
-            self.panel.commit({"data": panel_from_curated(weather, demand, self.mapping)}, note="refresh")
+    def rebuild(self, provinces: DataFrame) -> None:
+        """Rebuilds the panel buckets holding ``provinces`` from the current tables."""
+        touched = provinces.select(self._bucket(F.col("province_name")).alias("bucket")).distinct()
+        weather = staged_weather(self.spark, self.weather_path)
+        demand = curated_demand(self.spark, self.demand_path)
+        in_touched = self.mapping.withColumn("bucket", self._bucket(F.col("province_name"))) \
+            .join(touched, "bucket", "left_semi").drop("bucket")
+        demand = demand.withColumn("bucket", self._bucket(F.col("province_name"))) \
+            .join(touched, "bucket", "left_semi").drop("bucket")
+        rows = panel_from_curated(weather, demand, in_touched)
+        replace_partitions(rows.withColumn("bucket", self._bucket(F.col("province_name"))),
+                           self.panel_path, ["bucket"])
 
     def start_weather(self, landing_dir: str, checkpoint: str, relative_to: str | None = None,
                       max_files_per_trigger: int = 1000, available_now: bool = True) -> StreamingQuery:
@@ -47,9 +64,8 @@ class PanelRefresh:
 
         def merge(batch: DataFrame, batch_id: int) -> None:
             with self.lock:
-                changed = merge_climate_files(self.spark, self.weather, batch)
-            if changed is not None:
-                self.rebuild()
+                stations = merge_climate_files(self.spark, self.weather_path, batch)
+                self.rebuild(stations.join(self.mapping, "station_id").select("province_name"))
 
         writer = stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
         writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -57,8 +73,12 @@ class PanelRefresh:
 
     def start_demand(self, source_dir: str, checkpoint: str, max_files_per_trigger: int = 16,
                      available_now: bool = True) -> StreamingQuery:
-        return start_tourism_curation(self.spark, source_dir, f"{self.root}/curated_tourism", checkpoint,
-                                      max_files_per_trigger, available_now, on_merge=self.rebuild)
+        def merged(provinces: DataFrame) -> None:
+            with self.lock:
+                self.rebuild(provinces)
+
+        return start_tourism_curation(self.spark, source_dir, self.demand_path, checkpoint,
+                                      max_files_per_trigger, available_now, on_merge=merged)
 
-    def current(self) -> DataFrame | None:
-        return self.panel.current("data")
+    def current(self) -> DataFrame:
+        return read_table(self.spark, self.panel_path, PANEL_STORED).select(*schemas.PANEL.fieldNames())

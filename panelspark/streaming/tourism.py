@@ -1,9 +1,9 @@
 """The curated demand table maintained from the raw demand table read as a stream.
 
-Every micro-batch is staged and merged into the curated table; loads merged before are
-skipped, so a replayed batch and repeated rows change nothing, and late loads (older
-than ones already merged) are merged like any other. A load is expected to arrive
-within one file, as each load appends its own file.
+Every micro-batch is staged and merged into the curated table. The merge is idempotent
+and order-free, so a replayed batch, repeated rows, a load split over several batches
+and late loads (older than ones already merged) all end in the same table. No row is
+dropped for lateness.
 """
 
 from __future__ import annotations
@@ -13,26 +13,28 @@ from pyspark.sql.streaming import StreamingQuery
 
 from panelspark import schemas
 from panelspark.operators import staging
-from panelspark.plans.incremental import curated_or_empty, merge_tourism_loads
-from panelspark.sources.versioned import VersionedTable
+from panelspark.plans.incremental import curated_demand, merge_tourism_loads
 
 
-def start_tourism_curation(spark: SparkSession, source_dir: str, state_root: str, checkpoint: str,
+def start_tourism_curation(spark: SparkSession, source_dir: str, path: str, checkpoint: str,
                            max_files_per_trigger: int = 16, available_now: bool = True,
                            on_merge=None) -> StreamingQuery:
-    """Starts merging raw demand files into the curated table at ``state_root``."""
-    table = VersionedTable(spark, state_root)
+    """Starts merging raw demand files from ``source_dir`` into the curated table at ``path``.
+
+    ``on_merge`` is called with the provinces each batch touched.
+    """
     stream = (spark.readStream.schema(schemas.RAW_TOURISM)
               .option("maxFilesPerTrigger", max_files_per_trigger).parquet(source_dir))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        if merge_tourism_loads(spark, table, staging.stage_tourism(batch)) is not None and on_merge:
-            on_merge()
+        provinces = merge_tourism_loads(spark, path, staging.stage_tourism(batch))
+        if on_merge is not None:
+            on_merge(provinces)
 
     writer = stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
-def curated(spark: SparkSession, state_root: str) -> DataFrame:
-    return curated_or_empty(spark, VersionedTable(spark, state_root))
+def curated(spark: SparkSession, path: str) -> DataFrame:
+    return curated_demand(spark, path)

@@ -6,10 +6,9 @@ from pyspark.sql import functions as F
 from panelspark import schemas
 from panelspark.operators import panel as P
 from panelspark.operators import staging, upsert
-from panelspark.plans.incremental import (merge_climate_files, merge_tourism_loads, panel_from_curated,
-                                          resumable_climate_ingest)
+from panelspark.plans.incremental import (curated_demand, merge_climate_files, merge_tourism_loads,
+                                          panel_from_curated, resumable_climate_ingest, staged_weather)
 from panelspark.sources import landed, sinks
-from panelspark.sources.versioned import VersionedTable
 from panelspark.streaming import climate as climate_stream
 from panelspark.streaming import tourism as tourism_stream
 from panelspark.workspace import new_job_dir
@@ -18,6 +17,8 @@ from tests.test_landed import GOOD, TRUNCATED
 
 
 def by_key(df):
+    if "loads" not in df.columns:
+        df = upsert.curated_view(df)
     return sorted(tuple(r) for r in df.select(*upsert.CURATED_KEYS, "value", "first_loaded", "last_loaded",
                                                "loads").collect())
 
@@ -26,12 +27,13 @@ def test_tourism_merge_is_order_free_and_idempotent(spark):
     staged = staging.stage_tourism(fixtures.raw_tourism(spark))
     expected = by_key(upsert.summarize_loads(staged))
     loads = [staged.where(F.col("extracted_at") == t) for t in (fixtures.LOAD_2, fixtures.LOAD_1)]
-    table = VersionedTable(spark, new_job_dir(spark, "t"))
+    path = new_job_dir(spark, "t")
     for batch in loads + loads:                    # newer load first, then both again
-        merge_tourism_loads(spark, table, batch)
-    assert by_key(table.current("data")) == expected
+        merge_tourism_loads(spark, path, batch)
+    merge_tourism_loads(spark, path, staged.where("month = 1 and year = 2019"))   # part of a load again
+    assert by_key(curated_demand(spark, path)) == expected
     pivot = {(r["province_name"], r["year"], r["month"]): r["tourists"] for r in P.pivot_tourism(staged).collect()}
-    for r in table.current("data").where("metric = 'viajeros'").collect():
+    for r in curated_demand(spark, path).where("metric = 'viajeros'").collect():
         assert pivot[(r["province_name"], r["year"], r["month"])] == r["value"]
 
 
@@ -46,11 +48,11 @@ def test_climate_merge_replaces_whole_station_years(spark):
     first = landed_files(spark, [("climate_0076_2019.json", t1, len(old), old),
                                  ("climate_B001_2019.json", t1, len(TRUNCATED), TRUNCATED)])
     second = landed_files(spark, [("climate_0076_2019.json", t2, len(new), new)])
-    table = VersionedTable(spark, new_job_dir(spark, "c"))
-    merge_climate_files(spark, table, first)
-    merge_climate_files(spark, table, second)
-    merge_climate_files(spark, table, first)          # the older file arriving again changes nothing
-    got = sorted((r["station_id"], r["year"], r["month"], str(r["avg_temp"])) for r in table.current("data").collect())
+    path = new_job_dir(spark, "c")
+    merge_climate_files(spark, path, first)
+    merge_climate_files(spark, path, second)
+    merge_climate_files(spark, path, first)          # the older file arriving again changes nothing
+    got = sorted((r["station_id"], r["year"], r["month"], str(r["avg_temp"])) for r in staged_weather(spark, path).collect())
     assert got == [("0076", 2019, 3, "9.5000")]
 
 
