@@ -101,17 +101,24 @@ def staged_weather(spark: SparkSession, path: str) -> DataFrame:
     return read_table(spark, path, STAGED_STORED)
 
 
-def merge_climate_files(spark: SparkSession, path: str, files: DataFrame) -> DataFrame:
-    """Replaces the station-years of newly landed files in the staged weather table.
+def merge_staged_weather(spark: SparkSession, path: str, batch: DataFrame) -> None:
+    """Replaces the station-years of ``batch`` (rows of :func:`staged_with_landing`) in the
+    staged weather table; only the years the batch touches are read and rewritten.
 
-    Only the years the batch touches are read and rewritten. Returns the distinct
-    stations the merge touched.
+    ``batch`` is read twice (its years, then its rows): persist it when it is costly.
     """
-    batch = staged_with_landing(files, common.run_timestamp())
     current = staged_weather(spark, path).join(batch.select("year").distinct(), "year", "left_semi")
     replace_partitions(upsert.merge_station_years(current, batch).select(*STAGED_STORED.fieldNames()),
                        path, ["year"])
-    return batch.select("station_id").distinct()
+
+
+def merge_climate_files(spark: SparkSession, path: str, files: DataFrame) -> None:
+    """Parses newly landed files once and merges their rows into the staged weather table."""
+    batch = staged_with_landing(files, common.run_timestamp()).persist()
+    try:
+        merge_staged_weather(spark, path, batch)
+    finally:
+        batch.unpersist()
 
 
 def climate_upsert(spark: SparkSession, folder: str, batches: int = 4) -> DataFrame:

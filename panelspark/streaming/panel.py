@@ -19,8 +19,9 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from panelspark import schemas
-from panelspark.plans.incremental import (curated_demand, merge_climate_files, panel_from_curated,
-                                          staged_weather)
+from panelspark.plans import common
+from panelspark.plans.incremental import (curated_demand, merge_staged_weather, panel_from_curated,
+                                          staged_weather, staged_with_landing)
 from panelspark.sources.partitioned import ensure_table, read_table, replace_partitions
 from panelspark.streaming.climate import landed_stream
 from panelspark.streaming.tourism import start_tourism_curation
@@ -63,9 +64,14 @@ class PanelRefresh:
         stream = landed_stream(self.spark, landing_dir, relative_to, max_files_per_trigger)
 
         def merge(batch: DataFrame, batch_id: int) -> None:
-            with self.lock:
-                stations = merge_climate_files(self.spark, self.weather_path, batch)
-                self.rebuild(stations.join(self.mapping, "station_id").select("province_name"))
+            rows = staged_with_landing(batch, common.run_timestamp()).persist()   # parse the files once
+            try:
+                with self.lock:
+                    merge_staged_weather(self.spark, self.weather_path, rows)
+                    stations = rows.select("station_id").distinct()
+                    self.rebuild(stations.join(self.mapping, "station_id").select("province_name"))
+            finally:
+                rows.unpersist()
 
         writer = stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
         writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
