@@ -20,7 +20,7 @@ from panelspark.sources import landed
 from panelspark.sources.tables import read_table
 from panelspark.workspace import new_job_dir
 
-_MATERIALIZED: dict[tuple[str, str, str], str] = {}
+_MATERIALIZED: dict[tuple[str, str, str], tuple[str, tuple[str, ...]]] = {}
 
 
 def run_timestamp() -> Column:
@@ -84,20 +84,30 @@ def _key(spark: SparkSession, folder: str, kind: str) -> tuple[str, str, str]:
     return (spark.sparkContext.applicationId, os.path.abspath(folder), kind)
 
 
-def materialized(spark: SparkSession, folder: str, kind: str, build) -> DataFrame:
-    """``build(spark, folder)`` written once per session and folder, then scanned."""
+def materialized(spark: SparkSession, folder: str, kind: str, build,
+                 partition_by: tuple[str, ...] = ()) -> DataFrame:
+    """``build(spark, folder)`` written once per session and folder, then scanned.
+
+    ``partition_by`` lays the table out by those columns so filters on them prune files;
+    the columns come back in their original order.
+    """
     key = _key(spark, folder, kind)
-    path = _MATERIALIZED.get(key)
-    if path is None:
+    entry = _MATERIALIZED.get(key)
+    if entry is None:
         path = f"{new_job_dir(spark, kind)}/{kind}"
-        build(spark, folder).write.mode("overwrite").parquet(path)
-        _MATERIALIZED[key] = path
-    return spark.read.parquet(path)
+        df = build(spark, folder)
+        writer = df.write.mode("overwrite")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(path)
+        entry = _MATERIALIZED[key] = (path, tuple(df.columns))
+    path, columns = entry
+    return spark.read.parquet(path).select(*columns)
 
 
 def panel(spark: SparkSession, folder: str) -> DataFrame:
     """The panel table of ``folder``, built on first use in this session."""
-    return materialized(spark, folder, "panel", panel_plan)
+    return materialized(spark, folder, "panel", panel_plan, partition_by=("year",))
 
 
 def dated_panel(spark: SparkSession, folder: str) -> DataFrame:
@@ -121,6 +131,6 @@ def decomposition(spark: SparkSession, folder: str) -> DataFrame:
     return materialized(spark, folder, "decomposition", decomposition_plan)
 
 
-def remember(spark: SparkSession, folder: str, kind: str, path: str) -> None:
+def remember(spark: SparkSession, folder: str, kind: str, path: str, columns: list[str]) -> None:
     """Records a freshly written stage so later jobs of this session scan it."""
-    _MATERIALIZED[_key(spark, folder, kind)] = path
+    _MATERIALIZED[_key(spark, folder, kind)] = (path, tuple(columns))

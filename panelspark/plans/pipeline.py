@@ -52,7 +52,7 @@ def ingest_climate(spark: SparkSession, folder: str) -> DataFrame:
     target = f"{new_job_dir(spark, 'ingest_climate')}/raw_aemet_climate"
     table, counts = run_ingest_climate(spark, common.climate_files(spark, folder), target)
     if counts["loaded"]:
-        common.remember(spark, folder, "raw_climate", target)
+        common.remember(spark, folder, "raw_climate", target, table.columns)
     return table
 
 
@@ -114,8 +114,8 @@ def build_panel(spark: SparkSession, folder: str) -> DataFrame:
         panel_ops.mapped_weather(staged_weather, common.mapping(spark, folder)))
     built = panel_ops.build_panel(weather, panel_ops.pivot_tourism(staged_demand))
     path = f"{new_job_dir(spark, 'build_panel')}/mart_weather_tourism"
-    table = sinks.materialize(built, "mart_weather_tourism", kind="table", path=path)
-    common.remember(spark, folder, "panel", path)
+    table = sinks.materialize(built, "mart_weather_tourism", kind="table", path=path, partition_by=("year",))
+    common.remember(spark, folder, "panel", path, schemas.PANEL_COLUMNS)
     return table
 
 

@@ -62,11 +62,14 @@ def export_parquet(df: DataFrame, path: str) -> WriteResult:
     return WriteResult(int(obs.get["rows"]), True)
 
 
-def materialize(df: DataFrame, name: str, kind: str = "view", path: str | None = None) -> DataFrame:
+def materialize(df: DataFrame, name: str, kind: str = "view", path: str | None = None,
+                partition_by: tuple[str, ...] = ()) -> DataFrame:
     """Publishes a stage under ``name`` for later stages and returns it as they will see it.
 
     ``kind='view'`` registers a temporary view (no data moves). ``kind='table'`` writes the
-    rows to ``path``, replacing the old table, and registers the table under ``name``.
+    rows to ``path``, replacing the old table, laid out by ``partition_by`` so filters on
+    those columns prune files, and registers the table (columns in their original order)
+    under ``name``.
     """
     spark = df.sparkSession
     if kind == "view":
@@ -74,8 +77,11 @@ def materialize(df: DataFrame, name: str, kind: str = "view", path: str | None =
         return spark.table(name)
     if kind != "table" or path is None:
         raise ValueError("a table needs kind='table' and a path")
-    df.write.mode("overwrite").parquet(path)
-    spark.read.parquet(path).createOrReplaceTempView(name)
+    writer = df.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+    spark.read.parquet(path).select(*df.columns).createOrReplaceTempView(name)
     return spark.table(name)
 
 
