@@ -23,8 +23,7 @@ def read_landed_dir(spark: SparkSession, directory: str, pattern: str = "*.json"
     Each file is read whole (``wholetext``), so a file is one row however it is laid out.
     Zero-byte files give no row and therefore stay pending.
     """
-    return (spark.read.option("wholetext", True).option("pathGlobFilter", pattern)
-            .text(directory)
+    return (spark.read.option("pathGlobFilter", pattern).text(directory, wholetext=True)
             .select(F.col("_metadata.file_path").alias("path"),
                     F.col("_metadata.file_modification_time").alias("modified"),
                     F.col("_metadata.file_size").alias("length"),
@@ -70,8 +69,12 @@ def climate_records(files: DataFrame, extracted_at: Column, carry: tuple[str, ..
     ``extracted_at`` is the one timestamp stamped on the whole run; ``carry`` names file
     columns (such as ``modified``) to keep on every row.
     """
-    parsed = parse_landed(files).where(F.col("file_state") == OK)
-    return (parsed.select(F.col("path").alias("source_file"), *carry, F.explode("records").alias("r"))
+    # explode_outer and a filter on the element keep every filter above the projection
+    # that parses the text; a filter on the state (or the one Spark infers for explode)
+    # would be pushed below it with the parse inlined, parsing each file several times.
+    parsed = parse_landed(files)
+    return (parsed.select(F.col("path").alias("source_file"), *carry, F.explode_outer("records").alias("r"))
+            .where(F.col("r").isNotNull())
             .select(*[F.col(f"r.{f}").alias(f) for f in schemas.CLIMATE_FIELDS],
                     "source_file", extracted_at.cast("timestamp_ntz").alias("extracted_at"), *carry))
 

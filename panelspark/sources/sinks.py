@@ -88,3 +88,14 @@ def materialize(df: DataFrame, name: str, kind: str = "view", path: str | None =
 def read_parquet(spark: SparkSession, path: str) -> DataFrame:
     """A Parquet table or snapshot."""
     return spark.read.parquet(path)
+
+
+def union_batches(*frames: DataFrame) -> DataFrame:
+    """UNION ALL of batches aligned by column name; a column missing from a batch is NULL
+    there and repeated rows stay."""
+    if not frames:
+        raise ValueError("union_batches needs at least one DataFrame")
+    out = frames[0]
+    for df in frames[1:]:
+        out = out.unionByName(df, allowMissingColumns=True)
+    return out
