@@ -81,8 +81,11 @@ def climate_records(files: DataFrame, extracted_at: Column, carry: tuple[str, ..
 
 def rejected_files(files: DataFrame) -> DataFrame:
     """Files whose non-empty content is not a JSON array of objects: ``(path, length)``."""
-    return (parse_landed(files).where(F.col("file_state") == CORRUPT)
-            .select("path", F.col("length").cast("bigint").alias("length")))
+    # the state is filtered as a generated element so that the filter stays above the
+    # projection that parses the text (see climate_records)
+    state = F.explode(F.array(F.struct("path", "length", "file_state"))).alias("f")
+    return (parse_landed(files).select(state).where(F.col("f.file_state") == CORRUPT)
+            .select("f.path", F.col("f.length").cast("bigint").alias("length")))
 
 
 def expected_units(mapping: DataFrame, start_year: int, end_year: int) -> DataFrame:
