@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from panelspark.operators import panel as panel_ops
 from panelspark.operators import staging, timeseries
-from panelspark.operators.decomposition import stl_decompose
+from panelspark.operators.decomposition import estimate_series, stl_decompose
 from panelspark.sources import landed
 from panelspark.sources.tables import read_table
 from panelspark.workspace import new_job_dir
@@ -123,7 +123,9 @@ def filled_series(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def decomposition_plan(spark: SparkSession, folder: str) -> DataFrame:
-    return stl_decompose(filled_series(spark, folder))
+    # at most one series per province and metric: estimate from the written panel
+    provinces = estimate_series(panel(spark, folder), ["province_name"])
+    return stl_decompose(filled_series(spark, folder), series_estimate=2 * provinces)
 
 
 def decomposition(spark: SparkSession, folder: str) -> DataFrame:
