@@ -53,19 +53,26 @@ def merge_tourism_loads(spark: SparkSession, path: str, staged: DataFrame) -> Da
 def _time_batches(df: DataFrame, column: str, parts: int) -> list[DataFrame]:
     """Splits ``df`` into consecutive ranges of ``column`` (rows of one time stay together).
 
-    Only ``parts - 1`` approximate quantiles come to the driver.
+    Only ``parts - 1`` approximate quantiles come to the driver. The ranges compare the
+    column itself with constant bounds, so Parquet statistics can skip row groups.
     """
+    ntz = isinstance(df.schema[column].dataType, T.TimestampNTZType)
     secs = F.col(column).cast("timestamp").cast("double")
     probs = [i / parts for i in range(1, parts)]
     cuts = df.agg(F.percentile_approx(secs, probs, 10000).alias("q")).first()["q"] or []
     bounds = [None, *sorted(set(cuts)), None]
+
+    def at(value: float):
+        stamp = F.lit(value).cast("timestamp")
+        return stamp.cast("timestamp_ntz") if ntz else stamp
+
     batches = []
     for lo, hi in zip(bounds[:-1], bounds[1:]):
         cond = F.lit(True)
         if lo is not None:
-            cond = cond & (secs > lo)
+            cond = cond & (F.col(column) > at(lo))
         if hi is not None:
-            cond = cond & (secs <= hi)
+            cond = cond & (F.col(column) <= at(hi))
         batches.append(df.where(cond))
     return batches
 
