@@ -32,27 +32,38 @@ def duplicate_loads(loads: DataFrame) -> DataFrame:
 
 
 def load_history(loads: DataFrame) -> DataFrame:
-    """One line per load: size, distinct rows, coverage and missing or suppressed values."""
+    """One line per load: size, distinct rows, coverage and missing or suppressed values.
+
+    Distinct provinces and series per load come from their own small distinct
+    aggregates joined on the load time, rather than two distinct counts in one
+    aggregate, which would expand every distinct row once per count.
+    """
     month = parse_month_code("month")
     period = F.struct(F.col("year").alias("y"), month.alias("m"))
-    out = (_distinct_rows(loads).groupBy("extracted_at")
-           .agg(F.sum("_copies").cast("bigint").alias("rows"),
-                F.count(F.lit(1)).alias("distinct_rows"),
-                F.count_distinct("provincia").alias("provinces"),
-                F.count_distinct("serie_name").alias("series"),
-                F.min(period).alias("_first"), F.max(period).alias("_last"),
-                F.sum(F.when(F.col("value").isNull(), F.col("_copies")).otherwise(0)).cast("bigint")
-                .alias("null_values"),
-                F.sum(F.when(F.col("secret").isNotNull(), F.col("_copies")).otherwise(0)).cast("bigint")
-                .alias("suppressed")))
+    per_load = (_distinct_rows(loads).groupBy("extracted_at")
+                .agg(F.sum("_copies").cast("bigint").alias("rows"),
+                     F.count(F.lit(1)).alias("distinct_rows"),
+                     F.min(period).alias("_first"), F.max(period).alias("_last"),
+                     F.sum(F.when(F.col("value").isNull(), F.col("_copies")).otherwise(0)).cast("bigint")
+                     .alias("null_values"),
+                     F.sum(F.when(F.col("secret").isNotNull(), F.col("_copies")).otherwise(0)).cast("bigint")
+                     .alias("suppressed")))
+
+    def distinct_per_load(column: str, name: str) -> DataFrame:
+        return (loads.select("extracted_at", column).where(F.col(column).isNotNull()).distinct()
+                .groupBy("extracted_at").agg(F.count(F.lit(1)).alias(name)))
 
     def label(c: str):
         return F.concat(F.col(f"{c}.y").cast("string"), F.lit("-"), F.lpad(F.col(f"{c}.m").cast("string"), 2, "0"))
 
+    out = (per_load.join(distinct_per_load("provincia", "provinces"), "extracted_at", "left")
+           .join(distinct_per_load("serie_name", "series"), "extracted_at", "left"))
     return out.select("extracted_at", "rows", "distinct_rows",
                       (F.col("rows") > F.col("distinct_rows")).alias("repeated"),
-                      "provinces", "series", label("_first").alias("first_month"),
-                      label("_last").alias("last_month"), "null_values", "suppressed")
+                      F.coalesce("provinces", F.lit(0)).alias("provinces"),
+                      F.coalesce("series", F.lit(0)).alias("series"),
+                      label("_first").alias("first_month"), label("_last").alias("last_month"),
+                      "null_values", "suppressed")
 
 
 def revision_audit(staged: DataFrame) -> DataFrame:
