@@ -106,3 +106,19 @@ def test_domains_and_slice(spark):
     assert years == [("2019", 1, False), ("2020", 2, False), ("2021", 3, True)]
     sl = kpis.panel_slice(fixtures.panel(spark)).collect()
     assert [(r["province_name"], r["year"], r["value"]) for r in sl] == [("Alfa", 2021, None)]
+
+
+def test_staging_rules_hold_without_ansi_mode(spark):
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        staged = staging.stage_climate(fixtures.raw_climate(spark))
+        assert staged.count() == 8
+        raw = fixtures.raw_climate(spark).withColumn(
+            "tm_mes", F.when(F.col("fecha") == "2019-1", "12,5").otherwise(F.col("tm_mes")))
+        with pytest.raises(Exception, match="not a number"):
+            staging.stage_climate(raw).collect()
+        assert sorted(r["avg_temp"] for r in fixtures.panel(spark).where("avg_temp is not null").collect())[0] \
+            == Decimal("10")
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", before)
