@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from panelspark.operators import insights, timeseries
 from panelspark.plans.common import decomposition, filled_series, regular_series
@@ -69,10 +70,16 @@ def shock_impact(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def province_insights(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per decomposed series combining all insights."""
+    """One row per decomposed series combining all insights.
+
+    The monthly profile comes from the decomposition table, whose ``observed`` column
+    holds the gap-filled values, instead of filling the series again.
+    """
     stl = decomposition(spark, folder)
     annual = insights.annual_trend(stl)
-    busiest = timeseries.busiest_quietest(timeseries.monthly_profile(filled_series(spark, folder)))
+    filled = stl.select("province_name", "metric", "date", F.col("observed").alias("value"),
+                        F.lit(True).alias("decomposable"))
+    busiest = timeseries.busiest_quietest(timeseries.monthly_profile(filled))
     return insights.province_insights(
         busiest, insights.seasonal_extremes(insights.seasonal_profile(stl)),
         insights.residual_extremes(stl), insights.trend_change(annual), insights.shock_impact(annual))

@@ -74,7 +74,12 @@ def test_series_laws(spark, folder):
                       > 1e-6 * (1 + F.abs("observed"))).count() == 0
     ext = series.residual_extremes(spark, folder).count()
     assert ext == good.select("province_name", "metric").distinct().count()
-    assert series.province_insights(spark, folder).count() == ext
+    insights = series.province_insights(spark, folder)
+    assert insights.count() == ext
+    busiest = series.busiest_quietest_month(spark, folder).select("province_name", "metric", "busiest_month",
+                                                                   "quietest_month")
+    mine = insights.select("province_name", "metric", "busiest_month", "quietest_month")
+    assert mine.exceptAll(busiest).count() == 0
 
 
 def test_upserts_equal_batch_results(spark, folder):
