@@ -122,3 +122,13 @@ def test_staging_rules_hold_without_ansi_mode(spark):
             == Decimal("10")
     finally:
         spark.conf.set("spark.sql.ansi.enabled", before)
+
+
+def test_temperature_ties_go_to_the_first_region_and_province(spark):
+    summary = spark.createDataFrame(
+        [(2019, "Sur", "Aa", "tourists", Decimal("1"), 20.0, 1), (2019, "Norte", "Zz", "tourists", Decimal("1"), 20.0, 1),
+         (2019, "Norte", "Bb", "tourists", Decimal("1"), 20.0, 1), (2019, "Norte", "Ñu", "tourists", Decimal("1"), 5.0, 1),
+         (2019, "Norte", "Nu", "tourists", Decimal("1"), 5.0, 1), (2019, "Este", "Xx", "tourists", Decimal("1"), None, 1)],
+        "year int, ccaa string, province_name string, metric string, total decimal(28,4), avg_temp double, months bigint")
+    r = kpis.temperature_extremes(summary).first()
+    assert (r["hottest_ccaa"], r["hottest_province"], r["coldest_province"]) == ("Norte", "Bb", "Nu")
