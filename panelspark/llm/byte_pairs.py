@@ -1,32 +1,25 @@
 """Byte-level BPE over a whole corpus, with each distinct word encoded once.
 
-Texts repeat their words, and a word's ids don't depend on the text. So blocks of documents
-list their distinct words, Spark brings equal words of all blocks together, each is encoded
-once, and its ids go back to the blocks, which put their documents together by position.
+A word's ids don't depend on the text around it. So the distinct words of all blocks of
+documents are shuffled by word, each is encoded once, and its ids go back to the blocks,
+which put their documents together by position.
 """
 
 from __future__ import annotations
 
 import base64
 import functools
-import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-import regex
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelspark.llm.tables import documents_text, saved, tokenizer_file
+from panelspark.llm.tables import saved, tokenizer_file
+from panelspark.llm.word_blocks import WORDS, unpacked_places, word_blocks
 from panelspark.sources.tables import read_table
 
-# how the vocabulary's texts are split into words
-WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-BLOCK_CHARS = 16_000_000
-
-
 @functools.cache
 def token_bytes(path: str) -> dict[bytes, int]:
     """The ids of a rank file by the bytes they stand for."""
@@ -34,75 +27,12 @@ def token_bytes(path: str) -> dict[bytes, int]:
         return {base64.b64decode(word): int(rank) for word, rank in map(bytes.split, lines)}
 
 
-def packed_places(places: np.ndarray) -> bytes:
-    """Word numbers, compressed byte by byte: high bytes are nearly all alike."""
-    planes = places.astype("<u4").view(np.uint8).reshape(-1, 4).T
-    return zlib.compress(np.ascontiguousarray(planes).tobytes(), 1)
-
-
-def unpacked_places(packed: bytes) -> np.ndarray:
-    planes = np.frombuffer(zlib.decompress(packed), dtype=np.uint8).reshape(4, -1)
-    return np.ascontiguousarray(planes.T).view("<u4").ravel()
-
-
-class WordList:
-    """The distinct words of a block, numbered as they come."""
-
-    def __init__(self) -> None:
-        self.number: dict[str, int] = {}
-        self.chunks: dict[str, bytes] = {}
-
-    def _places(self, text: str) -> bytes:
-        number = self.number
-        return np.array([number.setdefault(w, len(number)) for w in WORDS.findall(text)], dtype="<u4").tobytes()
-
-    def places(self, text: str) -> np.ndarray:
-        """The numbers of the words of ``text`` in order.
-
-        A single space always begins a word, so what lies between such spaces is split once
-        and remembered; texts with runs of spaces are split as a whole.
-        """
-        if "  " in text or "\0" in text:
-            return np.frombuffer(self._places(text), dtype="<u4")
-        pieces = text.replace(" ", "\0 ").split("\0")
-        for new in set(pieces).difference(self.chunks):
-            self.chunks[new] = self._places(new)
-        return np.frombuffer(b"".join(map(self.chunks.__getitem__, pieces)), dtype="<u4")
-
-
-def _blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Blocks of documents as word numbers, frequent words first, with the block's word list."""
-    part, done = TaskContext.get().partitionId(), 0
-    doc_ids, places, held, words = [], [], 0, WordList()
-
-    def block() -> pd.DataFrame:
-        every = np.concatenate(places)
-        order = np.argsort(-np.bincount(every, minlength=len(words.number)), kind="stable")
-        rank = np.empty(len(order), dtype="<u4")
-        rank[order] = np.arange(len(order))
-        listed = np.array(list(words.number), dtype=object)[order]
-        return pd.DataFrame({"block": [(part << 24) + done], "doc_ids": [doc_ids], "words": [listed],
-                             "lengths": [[len(p) for p in places]], "places": [packed_places(rank[every])]})
-
-    for batch in batches:
-        for doc_id, text in zip(batch["doc_id"].astype("Int64"), batch["text"]):
-            doc_ids.append(None if doc_id is pd.NA else int(doc_id))
-            places.append(words.places(text))
-            held += len(text)
-            if held >= BLOCK_CHARS:
-                yield block()
-                done, doc_ids, places, held, words = done + 1, [], [], 0, WordList()
-    if doc_ids:
-        yield block()
-
-
 def encode_documents(docs: DataFrame, ranks: str) -> DataFrame:
     """``doc_id`` and ``ids`` (little-endian unsigned 32-bit integers) of each whole text.
 
     A null text counts as empty and has no ids; repeated rows are all encoded.
     """
-    blocks = saved(documents_text(docs).mapInPandas(
-        _blocks, "block long, doc_ids array<long>, lengths array<int>, words array<string>, places binary"), "words")
+    blocks = saved(word_blocks(docs).drop("times"), "words")
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         import tiktoken

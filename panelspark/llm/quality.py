@@ -118,6 +118,30 @@ def judge_documents(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     return verdict, common
 
 
+def without_common_lines(docs: DataFrame) -> DataFrame:
+    """The documents that are kept, in the columns of ``docs``, without their source's common lines.
+
+    Where lines go, ``n_chars`` follows the text. Rows without an id or text are not kept.
+    """
+    verdict, common = judge_documents(docs)
+    kept = docs.withColumn("_key", document_key()).join(
+        verdict.where("kept").select("_key").distinct(), "_key", "left_semi")
+    listed = common.groupBy("source").agg(F.collect_list("line").alias("_common"))  # few: each is in many documents
+    listed = listed.withColumnRenamed("source", "_source")
+    kept = kept.join(listed, F.coalesce("source", F.lit("")) == F.col("_source"), "left")
+
+    @F.pandas_udf("string")
+    def rest(text: pd.Series, common: pd.Series) -> pd.Series:
+        return pd.Series(["\n".join(x for x in t.split("\n") if not x.strip(SPACES) or line_hash(x) not in lines)
+                          for t, lines in zip(text, map(set, common))])
+
+    changed = F.when(F.col("_common").isNotNull(), rest("text", F.coalesce("_common", F.array().cast("array<long>"))))
+    kept = kept.withColumn("text", F.coalesce(changed, F.col("text")))
+    if "n_chars" in docs.columns:
+        kept = kept.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
+    return kept.select(docs.columns)
+
+
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Counts and verdict of the quality rules for every document."""
     verdict, _ = judge_documents(read_table(spark, folder, "documents"))
