@@ -9,6 +9,7 @@ into the places.
 from __future__ import annotations
 
 import zlib
+from bisect import bisect_right
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -73,67 +74,78 @@ def _dominated(filling: Filling, by: Filling) -> bool:
     """Whether the pieces of ``filling`` fit into the places that the pieces of ``by`` take."""
     if not filling:
         return True
-    return any(filling[0] <= place and _dominated(filling[1:], tuple(sorted(
-        by[:i] + by[i + 1:] + ((place - filling[0],) if place > filling[0] else ()), reverse=True)))
-        for i, place in enumerate(by) if i == 0 or by[i - 1] != place)
+    return any(filling[0] <= place and _dominated(filling[1:], by[:i] + (place - filling[0],) + by[i + 1:])
+               for i, place in enumerate(by))
 
 
 def fillings(counts: dict[int, int], room: int, width: int) -> list[Filling]:
     """Undominated ways to fill ``room`` with remaining pieces, least waste first.
 
-    Each way starts with one of the ``width`` largest pieces that fit and goes on the same way.
+    The first two pieces are among the ``width`` largest that fit; after them the largest
+    that fits is taken each time.
     """
-    sizes = sorted((s for s, n in counts.items() if n and s <= room), reverse=True)
-
-    def extend(first: int, left: int, chosen: Filling) -> Iterator[Filling]:
-        fit = [i for i in range(first, len(sizes)) if sizes[i] <= left
-               and chosen.count(sizes[i]) < counts[sizes[i]]][:width if len(chosen) < 3 else 1]
-        if not fit:
+    sizes = sorted(counts)
+
+    def extend(left: int, end: int, chosen: Filling) -> Iterator[Filling]:
+        i, tried = bisect_right(sizes, left, hi=end) - 1, 0
+        while i >= 0 and tried < (width if len(chosen) < 2 else 1):
+            if chosen.count(sizes[i]) < counts[sizes[i]]:
+                tried += 1
+                yield from extend(left - sizes[i], i + 1, chosen + (sizes[i],))
+            i -= 1
+        if not tried:
             yield chosen
-        for i in fit:
-            yield from extend(i, left - sizes[i], chosen + (sizes[i],))
 
-    found = sorted(set(extend(0, room, ())), key=lambda f: (-sum(f), len(f), f))[:4 * width]
-    return [f for i, f in enumerate(found) if not any(_dominated(f, g) for g in found[:i] if len(g) <= 8)]
+    found = sorted(set(extend(room, len(sizes), ())), key=lambda f: (-sum(f), len(f), f))[:2 * width]
+    return [f for i, f in enumerate(found)
+            if len(f) > 5 or not any(_dominated(f, g) for g in found[:i] if len(g) <= len(f))]
 
 
-def pack_counts(counts: dict[int, int], capacity: int, width: int = 6, nodes: int = 2_000) -> Plan:
+def pack_counts(counts: dict[int, int], capacity: int, width: int = 6, nodes: int = 4_000) -> Plan:
     """The plan with the fewest sequences found by bin completion.
 
     Branch and bound: take the largest remaining piece, try the undominated fillings of the
-    room beside it, give up a branch once its waste rules out beating the best plan, and let
-    best fit finish each branch as a new candidate. It stops when a plan reaches the lower
-    bound, which abundant short pieces nearly always allow at once, or after ``nodes`` steps.
+    room beside it, for as many sequences at once as there are pieces for, or for one. A
+    branch ends when its waste rules out beating the best plan. Best fit gives the first
+    plan and finishes promising branches. The search stops at the lower bound, which it
+    nearly always reaches where short pieces abound, or after ``nodes`` steps.
     """
     counts = {s: n for s, n in counts.items() if n}
-    best = best_fit(counts, capacity)
-    bound, pieces, steps = fewest_possible(counts, capacity), sum(s * n for s, n in counts.items()), 0
-
-    def search(left: dict[int, int], plan: Plan, waste: int) -> None:
-        nonlocal best, steps
-        steps += 1
-        finished = plan + best_fit(left, capacity)
-        if sequences(finished) < sequences(best):
-            best = finished
-        if not left:
-            return
+    best, bound = best_fit(counts, capacity), fewest_possible(counts, capacity)
+    pieces = sum(s * n for s, n in counts.items())
+
+    def choices(left: dict[int, int]) -> Iterator[tuple[Filling, int]]:
         largest = max(left)
         others = {s: n - (s == largest) for s, n in left.items()}
-        for filling in fillings(others, capacity - largest, width):
+        for filling in fillings({s: n for s, n in others.items() if n}, capacity - largest, width):
             chosen = (largest, *filling)
-            used = {s: chosen.count(s) for s in set(chosen)}
-            most = min(left[s] // n for s, n in used.items())
-            for times in {most, 1}:
-                wasted = waste + times * (capacity - sum(chosen))
-                if sequences(best) == bound or steps >= nodes:
-                    return
-                if wasted > (sequences(best) - 1) * capacity - pieces:
-                    continue
-                rest = {s: n - times * used.get(s, 0) for s, n in left.items()}
-                search({s: n for s, n in rest.items() if n}, [*plan, (chosen, times)], wasted)
-
-    if sequences(best) > bound:
-        search(counts, [], 0)
+            most = min(left[s] // chosen.count(s) for s in set(chosen))
+            yield chosen, most
+            if most > 1:
+                yield chosen, 1
+
+    path: Plan = []
+    frames = [(counts, choices(counts), 0)] if counts else []
+    for step in range(nodes):
+        if not frames or sequences(best) == bound:
+            break
+        left, options, waste = frames[-1]
+        filling, times = next(options, (None, 0))
+        if filling is None:
+            frames.pop()
+            path = path[:-1]
+            continue
+        waste += times * (capacity - sum(filling))
+        if waste > (sequences(best) - 1) * capacity - pieces:
+            continue
+        rest = {s: n - times * filling.count(s) for s, n in left.items()}
+        rest = {s: n for s, n in rest.items() if n}
+        path = [*path[:len(frames) - 1], (filling, times)]
+        if not rest or step % 500 == 499:
+            finished = path + best_fit(rest, capacity)
+            best = min(best, finished, key=sequences)
+        if rest:
+            frames.append((rest, choices(rest), waste))
     return best
 
 
