@@ -9,16 +9,20 @@ from __future__ import annotations
 
 import base64
 import functools
+import uuid
+import zlib
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelspark.llm.tables import saved, tokenizer_file
-from panelspark.llm.word_blocks import WORDS, unpacked_places, word_blocks
+from panelspark.llm.tables import tokenizer_file
+from panelspark.llm.word_blocks import WORDS, packed_places, unpacked_places, word_blocks
 from panelspark.sources.tables import read_table
+from panelspark.workspace import new_job_dir
 
 @functools.cache
 def token_bytes(path: str) -> dict[bytes, int]:
@@ -30,35 +34,59 @@ def token_bytes(path: str) -> dict[bytes, int]:
 def encode_documents(docs: DataFrame, ranks: str) -> DataFrame:
     """``doc_id`` and ``ids`` (little-endian unsigned 32-bit integers) of each whole text.
 
-    A null text counts as empty and has no ids; repeated rows are all encoded.
+    A null text counts as empty and has no ids; repeated rows are all encoded. Words travel in
+    packed groups, one of each block for each shuffle partition.
     """
-    blocks = saved(word_blocks(docs).drop("times"), "words")
+    spark = docs.sparkSession
+    groups = int(spark.conf.get("spark.sql.shuffle.partitions"))
 
-    def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def group_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            dealt = []
+            for words in batch["words"]:
+                order = np.array(sorted(range(len(words)), key=words.__getitem__), dtype=np.int64)
+                words = words[order]
+                group = np.array([zlib.crc32(w.encode()) % groups for w in words], dtype=np.int64)
+                dealt.append([{"group": g, "words": "".join(words[at]), "lengths": packed_places(
+                    np.array([len(w) for w in words[at]])), "places": packed_places(order[at])}
+                    for g in np.unique(group).tolist() for at in [np.flatnonzero(group == g)]])
+            yield batch.assign(words=dealt)
+
+    def encode(rows: pd.DataFrame) -> pd.DataFrame:
         import tiktoken
 
         bpe = tiktoken.Encoding("ranks", pat_str=WORDS.pattern, mergeable_ranks=token_bytes(ranks), special_tokens={})
-        last, ids = None, b""
-        for batch in batches:
-            found = []
-            for word in batch.pop("word"):
-                if word != last:  # equal words follow each other
-                    last, ids = word, np.array(bpe.encode_ordinary(word), dtype="<u4").tobytes()
-                found.append(ids)
-            yield batch.assign(ids=found)
-
-    exploded = blocks.select("block", F.posexplode("words").alias("place", "word"))
-    encoded = (exploded.repartition("word").sortWithinPartitions("word")
-               .mapInPandas(encode, "block long, place int, ids binary"))
+        known: dict[str, list[int]] = {}
+        packed = []
+        for text, lengths in zip(rows.pop("words"), rows.pop("lengths")):
+            ends = np.cumsum(unpacked_places(lengths)).tolist()
+            words = [text[a:b] for a, b in zip([0, *ends], ends)]
+            for new in set(words).difference(known):
+                known[new] = bpe.encode_ordinary(new)
+            ids = [known[w] for w in words]
+            packed.append((packed_places(np.array([len(i) for i in ids])),
+                           packed_places(np.fromiter(chain.from_iterable(ids), dtype=np.int64))))
+        return rows[["block", "places"]].assign(lengths=[p[0] for p in packed], ids=[p[1] for p in packed])
 
     def reassemble(block: pd.DataFrame, words: pd.DataFrame) -> pd.DataFrame:
-        ids = np.empty(len(words), dtype=object)
-        ids[words["place"].to_numpy()] = words["ids"].to_numpy()
-        row = block.iloc[0]
+        row, known = block.iloc[0], {}
+        for w in words.itertuples():
+            ids, ends = unpacked_places(w.ids).tobytes(), 4 * np.cumsum(unpacked_places(w.lengths), dtype=np.int64)
+            known.update(zip(unpacked_places(w.places).tolist(),
+                             [ids[a:b] for a, b in zip([0, *ends.tolist()], ends.tolist())]))
         places, ends = unpacked_places(row["places"]), np.cumsum(row["lengths"])
         return pd.DataFrame({"doc_id": pd.array(row["doc_ids"], dtype="Int64"), "ids": [
-            b"".join(ids[places[end - n:end]]) for n, end in zip(row["lengths"], ends)]})
-
+            b"".join(map(known.__getitem__, places[end - n:end].tolist())) for n, end in zip(row["lengths"], ends)]})
+
+    grouped = word_blocks(docs).drop("times").mapInPandas(
+        group_words, "block long, doc_ids array<long>, lengths array<int>, places binary, "
+                     "words array<struct<group: int, words: string, lengths: binary, places: binary>>")
+    # stored by block, so that the texts stay where they are while the words go round
+    table, folder = f"words_{uuid.uuid4().hex}", new_job_dir(spark, "words")
+    (grouped.write.option("path", f"{folder}/rows").bucketBy(groups, "block").saveAsTable(table))
+    blocks = spark.table(table)
+    encoded = (blocks.select("block", F.explode("words").alias("w")).select("block", "w.*")
+               .groupBy("group").applyInPandas(encode, "block long, places binary, lengths binary, ids binary"))
     return (blocks.drop("words").groupBy("block").cogroup(encoded.groupBy("block"))
             .applyInPandas(reassemble, "doc_id long, ids binary"))
 

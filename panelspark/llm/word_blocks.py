@@ -20,7 +20,7 @@ from panelspark.llm.tables import documents_text
 
 # how the vocabulary's texts are split into words
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-BLOCK_CHARS = 16_000_000
+BLOCK_CHARS = 8_000_000
 
 
 
