@@ -18,7 +18,7 @@ class TextEncoder:
     where that doesn't hold (runs of spaces) are encoded as a whole.
     """
 
-    def __init__(self, path: str, remembered: int = 500_000):
+    def __init__(self, path: str, remembered: int = 1_000_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core
         from tokenizers import Tokenizer
 
