@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from panelspark import schemas
 
@@ -44,12 +45,14 @@ def expected_file_name(station_id: Column, year: Column) -> Column:
 def parse_landed(files: DataFrame) -> DataFrame:
     """Adds ``records`` (the parsed array, NULL unless valid) and ``file_state``.
 
-    A file is valid when its text is a JSON array whose elements are all objects.
-    ``from_json`` alone would wrap a lone object into an array, hence the check on the
-    first character, and would keep ``[null]``, hence the check on the elements.
+    A file is valid when its whole text is one JSON array whose elements are all objects.
+    ``from_json`` stops after the first value and ignores what follows, so the text is parsed
+    as the first of two elements: more text, or a second array, changes what is found.
     """
     parsed = F.col("_parsed")
-    is_array = F.regexp_like(F.col("content"), F.lit(r"^\s*\["))
+    pair = F.from_json(F.concat(F.lit("["), F.col("content"), F.lit(",[]]")), T.ArrayType(schemas.CLIMATE_ARRAY),
+                       {"allowSingleQuotes": "false"})
+    is_array = F.regexp_like(F.col("content"), F.lit(r"^\s*\[[\s\S]*\]\s*$"))
     valid = parsed.isNotNull() & is_array & F.forall(parsed, lambda r: r.isNotNull())
     empty = F.col("content").isNull() | (F.col("length") == 0) | (F.col("content") == "")
     state = (F.when(empty, F.lit(ZERO_BYTES))
@@ -57,7 +60,8 @@ def parse_landed(files: DataFrame) -> DataFrame:
              .when(F.size(parsed) == 0, F.lit(NO_RECORDS))
              .otherwise(F.lit(OK)))
     # the text is parsed once; state and records read the parsed column
-    return (files.withColumn("_parsed", F.from_json(F.col("content"), schemas.CLIMATE_ARRAY))
+    return (files.withColumn("_pair", pair)
+            .withColumn("_parsed", F.when(F.size("_pair") == 2, F.element_at("_pair", 1))).drop("_pair")
             .withColumn("file_state", state)
             .withColumn("records", F.when(F.col("file_state") == OK, F.col("_parsed")))
             .drop("_parsed"))

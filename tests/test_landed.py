@@ -1,5 +1,7 @@
 import datetime as dt
 
+import pytest
+
 from panelspark.sources import landed
 
 T0 = dt.datetime(2025, 2, 1, 12, 0, 0)
@@ -72,3 +74,12 @@ def test_coverage(spark):
     assert got[("0076", 2020)] == ("corrupt", 0, 0)
     assert got[("9999", 2020)] == ("missing", 0, 0)
     assert len(got) == 8
+
+
+@pytest.mark.parametrize("content", [
+    '[{"fecha": "2023-1"}] more', '[{"fecha": "2023-1"}], [{"fecha": "2023-2"}]', '[{"fecha": "2023-1"}][]',
+    '[{"fecha": "2023-1"}], "b": [1]', "[{'fecha': '2023-1'}]", '{"fecha": "2023-1"}', '[{"fecha": "2023-1"}'])
+def test_only_one_whole_array_is_valid(spark, content):
+    """Contents made up for the test: each is more, less or other than one JSON array."""
+    files = spark.createDataFrame([("a.json", len(content), content)], "path string, length long, content string")
+    assert landed.parse_landed(files).first()["file_state"] == landed.CORRUPT
