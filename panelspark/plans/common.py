@@ -1,6 +1,6 @@
 """Inputs and shared stages of the jobs.
 
-The panel and the decomposition are materialized once per session and input folder (a
+The panel and the decomposition are materialized once per session and state of the inputs (a
 Parquet table under the checkpoint root); later analyses scan it instead of recomputing
 the ingestion and staging plans, the way the analysis table is read in production.
 """
@@ -8,7 +8,6 @@ the ingestion and staging plans, the way the analysis table is read in productio
 from __future__ import annotations
 
 import datetime as dt
-import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +19,7 @@ from panelspark.sources import landed
 from panelspark.sources.tables import read_table
 from panelspark.workspace import new_job_dir
 
-_MATERIALIZED: dict[tuple[str, str, str], tuple[str, tuple[str, ...]]] = {}
+_MATERIALIZED: dict[tuple, tuple[str, tuple[str, ...]]] = {}
 
 
 def run_timestamp() -> Column:
@@ -80,8 +79,26 @@ def panel_plan(spark: SparkSession, folder: str) -> DataFrame:
     return panel_ops.build_panel(weather(spark, folder), demand(spark, folder))
 
 
-def _key(spark: SparkSession, folder: str, kind: str) -> tuple[str, str, str]:
-    return (spark.sparkContext.applicationId, os.path.abspath(folder), kind)
+INPUTS = ("province_map", "climate_files", "tourism_series", "tourism_loads")
+
+
+def input_files(spark: SparkSession, folder: str) -> tuple[tuple[str, int, int], ...]:
+    """Path, size and modification time of every file of the input tables, so that a stored
+    stage is reused only while its inputs stay as they were."""
+    found = []
+    for name in INPUTS:
+        path = spark._jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/{name}.parquet")
+        store = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        if store.exists(path):
+            files = store.listFiles(path, True)
+            while files.hasNext():
+                f = files.next()
+                found.append((f.getPath().toString(), f.getLen(), f.getModificationTime()))
+    return tuple(sorted(found))
+
+
+def _key(spark: SparkSession, folder: str, kind: str) -> tuple:
+    return (spark.sparkContext.applicationId, kind, folder.rstrip("/"), input_files(spark, folder))
 
 
 def materialized(spark: SparkSession, folder: str, kind: str, build,

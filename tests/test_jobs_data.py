@@ -89,3 +89,14 @@ def test_upserts_equal_batch_results(spark, folder):
     staged = incremental.climate_upsert(spark, folder).drop("landed_at")
     batch = common.staged_climate(spark, folder).drop("extracted_at")
     assert staged.exceptAll(batch).count() == 0 and batch.exceptAll(staged).count() == 0
+
+
+def test_changed_inputs_are_seen_in_the_same_session(spark, data_dir, tmp_path):
+    source = os.path.join(data_dir, "sf0.001")
+    for name in ("province_map", "climate_files", "tourism_series", "tourism_loads"):
+        spark.read.parquet(f"{source}/{name}.parquet").write.parquet(f"{tmp_path}/{name}.parquet")
+    before = {(r["year"], r["metric"]): r["total"] for r in analysis.yearly_kpis(spark, str(tmp_path)).collect()}
+    doubled = spark.read.parquet(f"{source}/tourism_loads.parquet").withColumn("value", F.col("value") * 2)
+    doubled.write.mode("overwrite").parquet(f"{tmp_path}/tourism_loads.parquet")
+    after = {(r["year"], r["metric"]): r["total"] for r in analysis.yearly_kpis(spark, str(tmp_path)).collect()}
+    assert before and after == {k: 2 * n for k, n in before.items()}
