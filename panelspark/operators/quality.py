@@ -24,20 +24,20 @@ MONTHS = tuple(range(1, 13))
 
 # The declared checks of the staged tables and the panel.
 DECLARED_CHECKS = (
-    Check("stg_aemet", "station_id", "not_null"),
-    Check("stg_aemet", "year", "not_null"),
-    Check("stg_aemet", "month", "not_null"),
-    Check("stg_aemet", "month", "accepted_values", MONTHS),
-    Check("stg_ine_tourism", "province_name", "not_null"),
-    Check("stg_ine_tourism", "metric", "not_null"),
-    Check("stg_ine_tourism", "metric", "accepted_values", ("viajeros", "pernoctaciones")),
-    Check("stg_ine_tourism", "year", "not_null"),
-    Check("stg_ine_tourism", "month", "not_null"),
-    Check("stg_ine_tourism", "value", "not_null"),
-    Check("mart_weather_tourism", "province_name", "not_null"),
-    Check("mart_weather_tourism", "year", "not_null"),
-    Check("mart_weather_tourism", "month", "not_null"),
-    Check("mart_weather_tourism", "month", "accepted_values", MONTHS),
+    Check("stage_climate", "station_id", "not_null"),
+    Check("stage_climate", "year", "not_null"),
+    Check("stage_climate", "month", "not_null"),
+    Check("stage_climate", "month", "accepted_values", MONTHS),
+    Check("stage_tourism", "province_name", "not_null"),
+    Check("stage_tourism", "metric", "not_null"),
+    Check("stage_tourism", "metric", "accepted_values", ("viajeros", "pernoctaciones")),
+    Check("stage_tourism", "year", "not_null"),
+    Check("stage_tourism", "month", "not_null"),
+    Check("stage_tourism", "value", "not_null"),
+    Check("build_panel", "province_name", "not_null"),
+    Check("build_panel", "year", "not_null"),
+    Check("build_panel", "month", "not_null"),
+    Check("build_panel", "month", "accepted_values", MONTHS),
 )
 
 

@@ -121,9 +121,9 @@ def build_panel(spark: SparkSession, folder: str) -> DataFrame:
 
 def quality_checks(spark: SparkSession, folder: str) -> DataFrame:
     """The fourteen declared checks of the staged tables and the panel."""
-    return quality.run_checks({"stg_aemet": common.staged_climate(spark, folder),
-                               "stg_ine_tourism": common.staged_tourism(spark, folder),
-                               "mart_weather_tourism": common.panel(spark, folder)})
+    return quality.run_checks({"stage_climate": common.staged_climate(spark, folder),
+                               "stage_tourism": common.staged_tourism(spark, folder),
+                               "build_panel": common.panel(spark, folder)})
 
 
 def export_snapshot(spark: SparkSession, folder: str) -> tuple[str, int]:

@@ -51,10 +51,10 @@ def test_every_check_catches_a_planted_fault(spark):
     tourism = staging.stage_tourism(fixtures.raw_tourism(spark))
     panel = fixtures.panel(spark)
     clean = {r["model"] + "." + r["column"] + "." + r["check"]: r for r in quality.run_checks(
-        {"stg_aemet": climate, "stg_ine_tourism": tourism, "mart_weather_tourism": panel}).collect()}
+        {"stage_climate": climate, "stage_tourism": tourism, "build_panel": panel}).collect()}
     assert len(clean) == 14 and all(r["passed"] for r in clean.values())
     for check in quality.DECLARED_CHECKS:
-        tables = {"stg_aemet": climate, "stg_ine_tourism": tourism, "mart_weather_tourism": panel}
+        tables = {"stage_climate": climate, "stage_tourism": tourism, "build_panel": panel}
         df = tables[check.model]
         bad_value = None if check.check == "not_null" else (
             F.lit("otro") if check.column == "metric" else F.lit(13))
