@@ -23,9 +23,9 @@ _MATERIALIZED: dict[tuple, tuple[str, tuple[str, ...]]] = {}
 
 
 def run_timestamp() -> Column:
-    """One extraction time for a whole run, taken when the run starts."""
-    now = dt.datetime.now().replace(microsecond=0)
-    return F.lit(now.isoformat(sep=" ")).cast("timestamp_ntz")
+    """One extraction time for a whole run, taken when the run starts, to the microsecond: loads
+    are told apart by it."""
+    return F.lit(dt.datetime.now().isoformat(sep=" ")).cast("timestamp_ntz")
 
 
 def mapping(spark: SparkSession, folder: str) -> DataFrame:

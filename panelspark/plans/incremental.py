@@ -8,6 +8,8 @@ order, so a merge repeated after a failure, or a batch arriving twice, changes n
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -53,7 +55,7 @@ def merge_tourism_loads(spark: SparkSession, path: str, staged: DataFrame) -> Da
 def _time_batches(df: DataFrame, column: str, parts: int) -> list[DataFrame]:
     """Splits ``df`` into consecutive ranges of ``column`` (rows of one time stay together).
 
-    Only ``parts - 1`` approximate quantiles come to the driver. The ranges compare the
+    Rows without a time are in the first. Only ``parts - 1`` approximate quantiles come to the driver. The ranges compare the
     column itself with constant bounds, so Parquet statistics can skip row groups.
     """
     ntz = isinstance(df.schema[column].dataType, T.TimestampNTZType)
@@ -73,6 +75,8 @@ def _time_batches(df: DataFrame, column: str, parts: int) -> list[DataFrame]:
             cond = cond & (F.col(column) > at(lo))
         if hi is not None:
             cond = cond & (F.col(column) <= at(hi))
+        if lo is None:
+            cond = cond | F.col(column).isNull()
         batches.append(df.where(cond))
     return batches
 
@@ -114,7 +118,8 @@ def merge_staged_weather(spark: SparkSession, path: str, batch: DataFrame) -> No
 
     ``batch`` is read twice (its years, then its rows): persist it when it is costly.
     """
-    current = staged_weather(spark, path).join(batch.select("year").distinct(), "year", "left_semi")
+    years = [r["year"] for r in batch.select("year").distinct().collect()]  # named in the filter, so others aren't read
+    current = staged_weather(spark, path).where(F.col("year").isin(years))
     replace_partitions(upsert.merge_station_years(current, batch).select(*STAGED_STORED.fieldNames()),
                        path, ["year"])
 
@@ -138,50 +143,40 @@ def climate_upsert(spark: SparkSession, folder: str, batches: int = 4) -> DataFr
 
 # ---------------------------------------------------------------- resumable ingestion
 
-DONE = T.StructType([T.StructField("path", T.StringType()), T.StructField("rows_dir", T.StringType())])
+FINISHED = "chunk string"
 
 
 def resumable_climate_ingest(spark: SparkSession, files: DataFrame, state_dir: str, chunks: int = 8,
                              max_chunks: int | None = None) -> DataFrame:
-    """Ingests landed weather files chunk by chunk, recording the files each chunk did.
+    """Ingests landed weather files in chunks by landing time, so that a stopped run can go on.
 
-    A chunk writes its rows to a folder of its own, then appends its file paths and that
-    folder to the ``done`` log. A restart processes only files missing from the log;
-    the table is read from logged folders only, so a chunk that stopped before logging
-    leaves nothing visible. ``max_chunks`` bounds the chunks of this run.
+    A chunk writes its rows and the paths of its files to a folder of its own, and then one
+    entry with that folder's name to the log. The entry is a single file, so a chunk counts
+    as a whole or not at all wherever a run stops, and its files are done only if its rows
+    are in the table. ``max_chunks`` bounds the chunks of this run.
     """
-    done_log = f"{state_dir}/done"
+    done = _finished(spark, state_dir, "files", "path string")
+    pending = files.join(done, "path", "left_anti")
     run = common.run_timestamp()
-    run_id = new_job_dir(spark, "chunk").rsplit("-", 1)[-1]
-    spark.createDataFrame([], DONE).write.mode("append").parquet(done_log)   # creates the log if absent
-    done = spark.read.schema(DONE).parquet(done_log)
-    pending = files.join(done.select("path"), "path", "left_anti")
-    # One scan of the source: pending files land in an inbox partitioned by chunk, and
-    # each chunk then reads only its own partition.
-    if pending.isEmpty():
-        return resumable_table(spark, state_dir)
-    inbox = f"{state_dir}/inbox/run={run_id}"
-    (pending.withColumn("_chunk", F.pmod(F.xxhash64("path"), F.lit(chunks)))
-     .write.mode("overwrite").partitionBy("_chunk").parquet(inbox))
-    staged_files = spark.read.parquet(inbox)
-    for c in range(chunks):
-        if max_chunks is not None and c >= max_chunks:
-            break
-        part = staged_files.where(F.col("_chunk") == c).drop("_chunk")
-        rows_dir = f"{state_dir}/rows/run={run_id}/chunk={c}"
-        landed.climate_records(part, run).write.mode("overwrite").parquet(rows_dir)
-        part.select("path", F.lit(rows_dir).alias("rows_dir")).write.mode("append").parquet(done_log)
+    for part in [] if pending.isEmpty() else _time_batches(pending, "modified", chunks)[:max_chunks]:
+        chunk = uuid.uuid4().hex
+        landed.climate_records(part, run).write.parquet(f"{state_dir}/chunks/{chunk}/rows")
+        part.select("path").write.parquet(f"{state_dir}/chunks/{chunk}/files")
+        spark.createDataFrame([(chunk,)], FINISHED).coalesce(1).write.mode("append").parquet(f"{state_dir}/finished")
     return resumable_table(spark, state_dir)
 
 
+def _finished(spark: SparkSession, state_dir: str, kind: str, schema: str | T.StructType) -> DataFrame:
+    """The ``rows`` or ``files`` of every finished chunk."""
+    log = f"{state_dir}/finished"
+    spark.createDataFrame([], FINISHED).write.mode("append").parquet(log)  # creates the log if absent
+    found = [f"{state_dir}/chunks/{r[0]}/{kind}" for r in spark.read.schema(FINISHED).parquet(log).collect()]
+    return spark.read.schema(schema).parquet(*found) if found else spark.createDataFrame([], schema)
+
+
 def resumable_table(spark: SparkSession, state_dir: str) -> DataFrame:
-    """The raw climate rows of every logged chunk."""
-    done_log = f"{state_dir}/done"
-    dirs = [r["rows_dir"] for r in spark.read.schema(DONE).parquet(done_log)
-            .select("rows_dir").distinct().collect()]
-    if not dirs:
-        return spark.createDataFrame([], schemas.RAW_CLIMATE)
-    return spark.read.schema(schemas.RAW_CLIMATE).parquet(*dirs).select(*schemas.RAW_CLIMATE.fieldNames())
+    """The raw climate rows of every finished chunk."""
+    return _finished(spark, state_dir, "rows", schemas.RAW_CLIMATE)
 
 
 # ---------------------------------------------------------------- panel from curated tables

@@ -40,7 +40,7 @@ def write_landed_batch(files: DataFrame, batch_id: int, target: str) -> None:
     """Parses one micro-batch of landed files into the raw table and the reject list."""
     files.persist()
     try:
-        at = F.lit(dt.datetime.now().replace(microsecond=0).isoformat(sep=" ")).cast("timestamp_ntz")
+        at = F.lit(dt.datetime.now().isoformat(sep=" ")).cast("timestamp_ntz")
         landed.climate_records(files, at).write.mode("overwrite").parquet(f"{target}/rows/batch_id={batch_id}")
         landed.rejected_files(files).write.mode("overwrite").parquet(f"{target}/rejected/batch_id={batch_id}")
     finally:

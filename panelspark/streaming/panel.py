@@ -79,12 +79,8 @@ class PanelRefresh:
 
     def start_demand(self, source_dir: str, checkpoint: str, max_files_per_trigger: int = 16,
                      available_now: bool = True) -> StreamingQuery:
-        def merged(provinces: DataFrame) -> None:
-            with self.lock:
-                self.rebuild(provinces)
-
         return start_tourism_curation(self.spark, source_dir, self.demand_path, checkpoint,
-                                      max_files_per_trigger, available_now, on_merge=merged)
+                                      max_files_per_trigger, available_now, on_merge=self.rebuild, lock=self.lock)
 
     def current(self) -> DataFrame:
         return read_table(self.spark, self.panel_path, PANEL_STORED).select(*schemas.PANEL.fieldNames())

@@ -8,6 +8,8 @@ dropped for lateness.
 
 from __future__ import annotations
 
+from contextlib import AbstractContextManager, nullcontext
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -18,18 +20,20 @@ from panelspark.plans.incremental import curated_demand, merge_tourism_loads
 
 def start_tourism_curation(spark: SparkSession, source_dir: str, path: str, checkpoint: str,
                            max_files_per_trigger: int = 16, available_now: bool = True,
-                           on_merge=None) -> StreamingQuery:
+                           on_merge=None, lock: AbstractContextManager | None = None) -> StreamingQuery:
     """Starts merging raw demand files from ``source_dir`` into the curated table at ``path``.
 
-    ``on_merge`` is called with the provinces each batch touched.
+    ``on_merge`` is called with the provinces each batch touched. ``lock`` is held from the
+    start of a merge until ``on_merge`` is through.
     """
     stream = (spark.readStream.schema(schemas.RAW_TOURISM)
               .option("maxFilesPerTrigger", max_files_per_trigger).parquet(source_dir))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        provinces = merge_tourism_loads(spark, path, staging.stage_tourism(batch))
-        if on_merge is not None:
-            on_merge(provinces)
+        with lock or nullcontext():
+            provinces = merge_tourism_loads(spark, path, staging.stage_tourism(batch))
+            if on_merge is not None:
+                on_merge(provinces)
 
     writer = stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

@@ -1,11 +1,14 @@
 import datetime as dt
 import os
+import re
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
 from panelspark import schemas
 from panelspark.operators import panel as P
 from panelspark.operators import staging, upsert
+from panelspark.plans import incremental
 from panelspark.plans.incremental import (curated_demand, merge_climate_files, merge_tourism_loads,
                                           panel_from_curated, resumable_climate_ingest, staged_weather)
 from panelspark.sources import landed, sinks
@@ -56,10 +59,15 @@ def test_climate_merge_replaces_whole_station_years(spark):
     assert got == [("0076", 2019, 3, "9.5000")]
 
 
+def files_of_many_days(spark):
+    return landed_files(spark, [(f"climate_{i:04d}_2019.json", dt.datetime(2025, 1, 1 + i), len(GOOD),
+                                 GOOD.replace("0076", f"{i:04d}")) for i in range(20)]
+                        + [("climate_bad_2019.json", dt.datetime(2025, 1, 1), 10, TRUNCATED),
+                           ("climate_9999_2019.json", None, len(GOOD), GOOD)])
+
+
 def test_resumable_ingest_equals_one_run(spark):
-    files = landed_files(spark, [(f"climate_{i:04d}_2019.json", dt.datetime(2025, 1, 1), len(GOOD),
-                                  GOOD.replace("0076", f"{i:04d}")) for i in range(20)]
-                         + [("climate_bad_2019.json", dt.datetime(2025, 1, 1), 10, TRUNCATED)])
+    files = files_of_many_days(spark)
     expected = sorted(tuple(r) for r in landed.climate_records(files, F.lit("2025-01-01 00:00:00"))
                       .drop("extracted_at").collect())
     state = new_job_dir(spark, "resume")
@@ -70,6 +78,33 @@ def test_resumable_ingest_equals_one_run(spark):
     assert sorted(tuple(r) for r in final.drop("extracted_at").collect()) == expected
 
 
+def test_resuming_after_a_stop_before_the_log_entry(spark):
+    """Made-up stops: a chunk's rows are there, but its log entry never got written."""
+    files = files_of_many_days(spark)
+    one_run = resumable_climate_ingest(spark, files, new_job_dir(spark, "resume")).drop("extracted_at")
+    expected = sorted(map(str, one_run.collect()))
+    state = new_job_dir(spark, "resume")
+    resumable_climate_ingest(spark, files, state, chunks=4, max_chunks=2)
+    log = Path(state.removeprefix("file:")) / "finished"
+    entries = [p for p in log.glob("part-*") if spark.read.parquet(str(p)).count()]
+    assert len(entries) == 2  # one file for each chunk, so no entry can be half there
+    entries[0].unlink()
+    (log / f".{entries[0].name}.crc").unlink(missing_ok=True)
+    for _ in range(2):
+        again = resumable_climate_ingest(spark, files, state, chunks=4).drop("extracted_at")
+        assert sorted(map(str, again.collect())) == expected
+
+
+def test_weather_merge_reads_only_the_years_of_its_batch(spark, monkeypatch):
+    path = new_job_dir(spark, "pruned")
+    merge_climate_files(spark, path, files_of_many_days(spark))
+    plans = []
+    monkeypatch.setattr(incremental, "replace_partitions", lambda df, *_: plans.append(
+        df._jdf.queryExecution().executedPlan().toString()))
+    merge_climate_files(spark, path, files_of_many_days(spark))
+    assert re.search(r"PartitionFilters: \[[^\]]*year#\d+ (IN|=|INSET)", plans[0])
+
+
 def test_sinks_append_refresh_export_and_skip_empty(spark):
     job = new_job_dir(spark, "sinks")
     df = fixtures.raw_tourism(spark)
