@@ -77,3 +77,23 @@ def revision_audit(staged: DataFrame) -> DataFrame:
     return out.select("province_name", "metric", "year", "month", "loads", "rows", "max_value",
                       F.col("_latest.t").alias("latest_at"), F.col("_latest.v").alias("latest_value"),
                       (F.col("max_value") == F.col("_latest.v")).alias("max_is_latest"))
+
+
+def download_impact(staged_loads: DataFrame, staged_download: DataFrame, weather: DataFrame) -> DataFrame:
+    """Monthly figures that a download adds or raises over all earlier loads.
+
+    The largest revision wins, so a figure never falls. ``in_panel`` tells whether the month has
+    a weather row, without which the panel lacks the figure. One aggregate gives both values.
+    """
+    keys = ["province_name", "year", "month"]
+    names = F.create_map(*[F.lit(x) for pair in schemas.METRIC_COLUMNS for x in pair])
+    both = (staged_loads.withColumn("old", F.col("value"))
+            .unionByName(staged_download.withColumn("old", F.lit(None).cast(schemas.MEASURE_DECIMAL))))
+    figures = (both.groupBy(*keys, F.element_at(names, F.col("metric")).alias("metric"))
+               .agg(F.max("old").alias("old_value"), F.max("value").alias("new_value"))
+               .where(F.col("metric").isNotNull() & ~F.col("new_value").eqNullSafe(F.col("old_value"))))
+    covered = weather.select(*keys).distinct().withColumn("covered", F.lit(True))
+    return figures.join(covered, keys, "left").select(
+        *keys, "metric", "old_value", "new_value",
+        F.when(F.col("old_value").isNull(), F.lit("added")).otherwise(F.lit("raised")).alias("change"),
+        F.coalesce("covered", F.lit(False)).alias("in_panel"))

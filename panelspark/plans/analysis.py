@@ -63,3 +63,8 @@ def top_bottom_correlations(spark: SparkSession, folder: str) -> DataFrame:
 def correlation_both_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Correlation for both demand metrics, with and without the shock years."""
     return correlation.correlation_settings(panel(spark, folder))
+
+
+def weather_effect_beyond_season(spark: SparkSession, folder: str) -> DataFrame:
+    """How changes of demand over a year follow changes of the weather, per province."""
+    return correlation.weather_effect(panel(spark, folder))

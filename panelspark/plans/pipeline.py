@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from panelspark import schemas
 from panelspark.operators import loads as load_ops
 from panelspark.operators import panel as panel_ops
-from panelspark.operators import quality
+from panelspark.operators import quality, staging
 from panelspark.plans import common
-from panelspark.sources import landed, series, sinks
+from panelspark.sources import jdbc, landed, series, sinks
 from panelspark.workspace import new_job_dir
 
 # Years the weather download covers: from the first analysed year to the last complete
@@ -182,3 +182,29 @@ def revision_audit(spark: SparkSession, folder: str) -> DataFrame:
 def load_history(spark: SparkSession, folder: str) -> DataFrame:
     """One line per load of the raw demand table."""
     return load_ops.load_history(common.tourism_loads(spark, folder))
+
+
+def download_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly figures that today's download adds or raises, and whether they reach the panel."""
+    mapping = common.mapping(spark, folder)
+    downloaded = series.flatten_series(
+        series.classify_series(common.tourism_series(spark, folder), mapping), common.run_timestamp())
+    return load_ops.download_impact(common.staged_tourism(spark, folder), staging.stage_tourism(downloaded),
+                                    panel_ops.mapped_weather(common.staged_climate(spark, folder), mapping))
+
+
+def configured_panel(spark: SparkSession, snapshot: str, database: dict | None = None) -> DataFrame:
+    """The panel from ``database`` if one is configured, otherwise from its ``snapshot``.
+
+    ``database`` holds the arguments of :func:`panelspark.sources.jdbc.read_panel` (``url`` at
+    least). The configuration alone decides: a database that cannot be reached is an error.
+    """
+    found = spark.read.parquet(snapshot) if database is None else jdbc.read_panel(spark, **database)
+    dated = panel_ops.with_month_start(found)
+    return dated.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schemas.PANEL], "date",
+                        F.lit("snapshot" if database is None else "database").alias("source"))
+
+
+def load_configured_panel(spark: SparkSession, folder: str, database: dict | None = None) -> DataFrame:
+    """The panel for an analysis, from wherever the configuration says it is kept."""
+    return configured_panel(spark, "" if database else export_snapshot(spark, folder)[0], database)

@@ -25,6 +25,7 @@ JOBS = (
     "demand_temperature_correlation", "correlation_summary", "top_bottom_correlations",
     "correlation_both_metrics", "regularize_series", "missing_months", "gap_filled_series",
     "monthly_profile", "busiest_quietest_month", "tourism_upsert", "climate_upsert", "load_counts",
+    "weather_effect_beyond_season", "download_impact", "load_configured_panel",
 )
 
 

@@ -5,8 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelspark.operators import insights, timeseries
+from panelspark.operators import forecast, insights, timeseries
+from panelspark.operators.decomposition import stl_decompose
+from panelspark.operators.stl import StlSettings
 from panelspark.plans.common import decomposition, filled_series, regular_series
+from panelspark.workspace import new_job_dir
+
+# settings to compare a decomposition under: a smoother fit, a half-year cycle, a plain one
+SETTINGS = {
+    "smooth": StlSettings(period=12, seasonal=13, trend=35, low_pass=13),
+    "half_year": StlSettings(period=6, seasonal=7, trend=13, low_pass=7),
+    "plain": StlSettings(period=12, seasonal=7, trend=23, low_pass=13, robust=False, inner=5, outer=0),
+}
 
 
 def regularize_series(spark: SparkSession, folder: str) -> DataFrame:
@@ -88,3 +98,26 @@ def province_insights(spark: SparkSession, folder: str) -> DataFrame:
 def seasonality_strength(spark: SparkSession, folder: str) -> DataFrame:
     """How strongly trend and season shape each province's demand (0 to 1)."""
     return insights.seasonality_strength(decomposition(spark, folder))
+
+
+def stl_decomposition_settings(spark: SparkSession, folder: str,
+                               settings: dict[str, StlSettings] = SETTINGS) -> DataFrame:
+    """Every decomposable demand series decomposed under each of the named ``settings``."""
+    filled = filled_series(spark, folder)
+    out = None
+    for name, chosen in settings.items():
+        found = stl_decompose(filled, settings=chosen).select(F.lit(name).alias("setting"), "*")
+        out = found if out is None else out.unionByName(found)
+    return out
+
+
+def demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Next year's demand of every province, and how such forecasts did on the last known year."""
+    return forecast.forecast_with_test(regular_series(spark, folder))
+
+
+def decomposed_insights(filled: DataFrame, keys: list[str]) -> DataFrame:
+    """Decomposes gap-filled series of any kind once and draws all insights from the stored result."""
+    path = f"{new_job_dir(filled.sparkSession, 'series-insights')}/stl"
+    stl_decompose(filled, keys).write.parquet(path)
+    return insights.series_insights(filled.sparkSession.read.parquet(path), keys)
