@@ -9,9 +9,10 @@ from __future__ import annotations
 
 import base64
 import functools
+import hashlib
 import uuid
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import chain
 
 import numpy as np
@@ -24,6 +25,7 @@ from panelspark.llm.word_blocks import WORDS, packed_places, unpacked_places, wo
 from panelspark.sources.tables import read_table
 from panelspark.workspace import new_job_dir
 
+
 @functools.cache
 def token_bytes(path: str) -> dict[bytes, int]:
     """The ids of a rank file by the bytes they stand for."""
@@ -31,11 +33,19 @@ def token_bytes(path: str) -> dict[bytes, int]:
         return {base64.b64decode(word): int(rank) for word, rank in map(bytes.split, lines)}
 
 
-def encode_documents(docs: DataFrame, ranks: str) -> DataFrame:
+@functools.cache
+def bytes_of_tokens(path: str) -> dict[int, bytes]:
+    """The table that decodes: what each id of a rank file stands for."""
+    return {rank: word for word, rank in token_bytes(path).items()}
+
+
+def encode_documents(docs: DataFrame, ranks: str, finish: Callable[[pd.DataFrame], pd.DataFrame] | None = None,
+                     columns: str = "doc_id long, ids binary") -> DataFrame:
     """``doc_id`` and ``ids`` (little-endian unsigned 32-bit integers) of each whole text.
 
     A null text counts as empty and has no ids; repeated rows are all encoded. Words travel in
-    packed groups, one of each block for each shuffle partition.
+    packed groups, one of each block for each shuffle partition. ``finish`` may turn these rows,
+    a block at a time, into others with the given ``columns``, where they are made.
     """
     spark = docs.sparkSession
     groups = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -75,8 +85,9 @@ def encode_documents(docs: DataFrame, ranks: str) -> DataFrame:
             known.update(zip(unpacked_places(w.places).tolist(),
                              [ids[a:b] for a, b in zip([0, *ends.tolist()], ends.tolist())]))
         places, ends = unpacked_places(row["places"]), np.cumsum(row["lengths"])
-        return pd.DataFrame({"doc_id": pd.array(row["doc_ids"], dtype="Int64"), "ids": [
+        encoded = pd.DataFrame({"doc_id": pd.array(row["doc_ids"], dtype="Int64"), "ids": [
             b"".join(map(known.__getitem__, places[end - n:end].tolist())) for n, end in zip(row["lengths"], ends)]})
+        return finish(encoded) if finish else encoded
 
     grouped = word_blocks(docs).drop("times").mapInPandas(
         group_words, "block long, doc_ids array<long>, lengths array<int>, places binary, "
@@ -88,28 +99,35 @@ def encode_documents(docs: DataFrame, ranks: str) -> DataFrame:
     encoded = (blocks.select("block", F.explode("words").alias("w")).select("block", "w.*")
                .groupBy("group").applyInPandas(encode, "block long, places binary, lengths binary, ids binary"))
     return (blocks.drop("words").groupBy("block").cogroup(encoded.groupBy("block"))
-            .applyInPandas(reassemble, "doc_id long, ids binary"))
+            .applyInPandas(reassemble, columns))
+
+
+def decoded_text(ids: bytes, ranks: str) -> bytes:
+    """The bytes that packed ``ids`` stand for."""
+    return b"".join(map(bytes_of_tokens(ranks).__getitem__, np.frombuffer(ids, dtype="<u4").tolist()))
 
 
 def decode_documents(encoded: DataFrame, ranks: str) -> DataFrame:
     """Adds ``decoded``: the bytes that ``ids`` stand for. The table of tokens is small and fixed."""
     @F.pandas_udf("binary")
     def decoded(ids: pd.Series) -> pd.Series:
-        by_id = {i: b for b, i in token_bytes(ranks).items()}
-        return ids.map(lambda i: b"".join(map(by_id.__getitem__, np.frombuffer(i, dtype="<u4").tolist())))
+        return ids.map(lambda i: decoded_text(i, ranks))
 
     return encoded.withColumn("decoded", decoded("ids"))
 
 
 def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of every document's ids and of the text decoded from them."""
-    @F.pandas_udf("string")
-    def decimal(ids: pd.Series) -> pd.Series:
-        return ids.map(lambda i: ",".join(map(str, np.frombuffer(i, dtype="<u4").tolist())))
-
     ranks = tokenizer_file("byte_bpe_multi_50k.tiktoken")
-    encoded = encode_documents(read_table(spark, folder, "documents"), ranks)
-    return decode_documents(encoded, ranks).select(
-        "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
-        F.sha2(decimal("ids").cast("binary"), 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"))
+
+    def digests(encoded: pd.DataFrame) -> pd.DataFrame:
+        def decimal(ids: bytes) -> bytes:
+            return ",".join(map(str, np.frombuffer(ids, dtype="<u4").tolist())).encode()
+
+        ids = encoded.pop("ids")
+        return encoded.assign(
+            n_tokens=[len(i) // 4 for i in ids], ids_sha256=[hashlib.sha256(decimal(i)).hexdigest() for i in ids],
+            decoded_sha256=[hashlib.sha256(decoded_text(i, ranks)).hexdigest() for i in ids])
+
+    return encode_documents(read_table(spark, folder, "documents"), ranks, digests,
+                            "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
