@@ -25,9 +25,10 @@ FEWEST_WORDS = 50
 LINE_SHARE = 0.05  # a line in more of a source's documents than this is not theirs
 LINE_DOCUMENTS = 10  # nor is one counted as repeated in fewer documents than this
 KEPT_SHARE = 0.5  # of a document's words that must remain
+OWN_SHARE = 0.1  # of a document's words outside frequent lines; with less it is a copy of others
 
 MEASURES = ("_key long, source string, doc_id long, n_words long, word_chars long, n_symbols long, n_dup_lines long, "
-            "n_repeat_words long, context long, lines array<struct<line: long, words: int>>")
+            "n_repeat_words long, lines array<struct<line: long, words: int>>")
 
 
 def line_hash(line: str) -> int:
@@ -51,22 +52,20 @@ def repeated_words(words: list[bytes]) -> int:
 
 
 def measure(text: str) -> tuple:
-    """The counts on one whole text, a mark of its rarer words, and its lines."""
+    """The counts on one whole text, and its lines."""
     words = text.encode("utf-8", "surrogatepass").split()  # splits at SPACES alone
     lines = [line for line in text.split("\n") if line.strip(SPACES)]
     sizes: Counter[int] = Counter()
     for line in lines:
         sizes[line_hash(line)] += len(line.encode("utf-8", "surrogatepass").split())
-    distinct = set(words)
-    context = min(map(xxhash.xxh3_64_intdigest, [w for w in distinct if len(w) > 7] or distinct), default=0)
     return (len(words), len(text) - sum(map(text.count, SPACES)), sum(map(text.count, SYMBOLS)),
-            len(lines) - len(set(lines)), repeated_words(words), context - (1 << 63),
+            len(lines) - len(set(lines)), repeated_words(words),
             [{"line": k, "words": n} for k, n in sizes.items()])
 
 
 def measured_documents(docs: DataFrame) -> DataFrame:
     def measure_all(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        names = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "context", "lines"]
+        names = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "lines"]
         for batch in batches:
             found = pd.DataFrame([measure(t) for t in batch.pop("text")], columns=names, index=batch.index)
             yield batch.assign(doc_id=batch["doc_id"].astype("Int64")).join(found)
@@ -83,17 +82,28 @@ def document_key() -> Column:
 def common_lines(measured: DataFrame) -> DataFrame:
     """``source`` and ``line`` of the lines above the limit.
 
-    Documents count as different if their rarest-looking word differs, so a text copied with
-    small changes counts about once; a line spread mainly by such copies is no banner.
+    Documents are counted once for all their near copies, so a line spread by copies of one
+    text is no banner. Documents are told apart by the smallest line hash among the lines that
+    are not frequent themselves, of which every further document brings new ones. Those with
+    hardly any text besides frequent lines count as one.
     """
-    lines = measured.select("source", "context", F.explode("lines.line").alias("line"))
-    spread = (lines.groupBy("source", "line", "context").agg(F.count(F.lit(1)).alias("n"))
-              .groupBy("source", "line").agg(F.sum("n").alias("documents"), F.count(F.lit(1)).alias("different")))
-    sources = (measured.groupBy("source", "context").agg(F.lit(1)).groupBy("source")
-               .agg(F.count(F.lit(1)).alias("all")))
-    often = spread.where((F.col("different") >= LINE_DOCUMENTS) & (2 * F.col("different") >= F.col("documents")))
-    return (often.join(sources, "source").where(F.col("different") > LINE_SHARE * F.col("all"))
-            .select("source", "line"))
+    lines = measured.select("_key", "source", F.explode("lines").alias("l")).select("_key", "source", "l.*")
+    texts = (measured.groupBy("source")  # at most about the documents told apart below, as frequent lines count here
+             .agg(F.approx_count_distinct(F.array_min("lines.line")).alias("texts")))
+    frequent = saved(lines.groupBy("source", "line").agg(F.count(F.lit(1)).alias("n"))
+                     .where(F.col("n") >= LINE_DOCUMENTS).join(texts, "source")
+                     .where(F.col("n") > LINE_SHARE / 2 * F.col("texts"))
+                     .select("source", "line", F.lit(True).alias("frequent")), "frequent-lines")
+    own = F.col("frequent").isNull()
+    enough = F.sum(F.when(own, F.col("words")).otherwise(0)) >= OWN_SHARE * F.sum("words")
+    told_apart = saved(lines.join(frequent, ["source", "line"], "left").groupBy("source", "_key")
+                       .agg(F.when(enough, F.min(F.when(own, F.col("line")))).alias("mark"),
+                            F.collect_set(F.when(~own, F.col("line"))).alias("lines")), "own-lines")
+    often = (told_apart.select("source", "mark", F.explode("lines").alias("line")).distinct()
+             .groupBy("source", "line").agg(F.count(F.lit(1)).alias("different")))
+    sources = told_apart.select("source", "mark").distinct().groupBy("source").agg(F.count(F.lit(1)).alias("all"))
+    return (often.where(F.col("different") >= LINE_DOCUMENTS).join(sources, "source")
+            .where(F.col("different") > LINE_SHARE * F.col("all")).select("source", "line"))
 
 
 def judge_documents(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -112,7 +122,7 @@ def judge_documents(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     lost = found.join(copies, "_key").select("_key", (F.col("lost") / F.col("copies")).alias("lost"))
     failed = (F.col("n_words") < FEWEST_WORDS) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     left = F.col("n_words") - F.coalesce("lost", F.lit(0))
-    verdict = (measured.drop("context", "lines").join(lost, "_key", "left")
+    verdict = (measured.drop("lines").join(lost, "_key", "left")
                .withColumn("base_failed", failed)
                .withColumn("kept", ~failed & (left >= KEPT_SHARE * F.col("n_words"))))
     return verdict, common

@@ -232,6 +232,14 @@ def test_quality_rules(spark, empty):
     assert quality.judge_documents(empty)[0].count() == 0
 
 
+def test_common_lines_of_a_large_source_with_few_words(spark):
+    words = [f"vocabulary{i}" for i in range(12)]
+    banner = "all rights reserved by the publisher"
+    table = [(i, "\n".join([banner] * (i % 2) + [" ".join(RANDOM.choices(words, k=60))]), "host") for i in range(400)]
+    _, common = quality.judge_documents(spark.createDataFrame(table, "doc_id long, text string, source string"))
+    assert [r["line"] for r in common.collect()] == [quality.line_hash(banner)]
+
+
 def test_languages_on_held_out_documents(spark, data_dir, docs, empty):
     folder = os.path.join(data_dir, "sf0.01")
     known = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "lang")
