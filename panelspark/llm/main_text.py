@@ -2,15 +2,17 @@
 
 Blocks of text that share a path of tags from the root play the same part in a page.
 Article text has long blocks with much punctuation; menus, notices and links have short ones
-with little. Each path is therefore weighed by its text and punctuation per block.
+with little. Each path is therefore weighed by its text and punctuation per block. Headings,
+lists and other short blocks are kept where they stand in the element that holds the article.
 """
 
 from __future__ import annotations
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -29,32 +31,47 @@ LEFT_OUT_NAMES = set("ad ads advert advertisement advertising banner breadcrumb
 INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark nobr q rp rt ruby s "
              "samp small span strike strong sub sup time tt u var".split())
 EMPTY = set("area base br col embed hr img input link meta param source track wbr".split())
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 # elements whose end tag may be missing: what closes them, looking no further up than the second set
 CLOSED_BY = {"li": ({"li"}, {"ul", "ol"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
              "tr": ({"tr", "td", "th"}, {"table"}), "td": ({"td", "th"}, {"tr", "table"}),
              "th": ({"td", "th"}, {"tr", "table"})}
+AROUND = 0.9  # of the running text that the element taken for the article's holds
 PUNCTUATION = re.compile(r"[.,;:!?…。，、！？]")
 
 
+class Block(NamedTuple):
+    path: tuple[str, ...]
+    elements: tuple[int, ...]  # the numbers of the elements it stands in
+    text: str
+    links: bool  # whether most of it is links; headings are none
+
+
 class TextBlocks(HTMLParser):
     """Collects the blocks of a page, each with its path of tags; markup may be incomplete."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.open: list[tuple[str, str, bool]] = []  # tag, step of the path, whether left out
-        self.blocks: list[tuple[tuple[str, ...], str]] = []
+        self.blocks: list[Block] = []
         self.text: list[str] = []
+        self.numbers: list[int] = []  # of the open elements, in page order
+        self.count = 0
+        self.in_link = False
+        self.linked = 0  # characters of the present block that are links
 
     def end_block(self) -> None:
         text = " ".join("".join(self.text).split())
         if text:
-            self.blocks.append((tuple(step for _, step, _ in self.open), text))
-        self.text = []
+            heading = bool(self.open) and self.open[-1][0] in HEADINGS
+            self.blocks.append(Block(tuple(step for _, step, _ in self.open), tuple(self.numbers), text,
+                                     2 * self.linked > len(text) and not heading))
+        self.text, self.linked = [], 0
 
     def close_last(self, tags: set[str], within: set[str]) -> None:
         for i in range(len(self.open) - 1, -1, -1):
             if self.open[i][0] in tags:
-                del self.open[i:]
+                del self.open[i:], self.numbers[i:]
                 return
             if self.open[i][0] in within:
                 return
@@ -65,6 +82,8 @@ class TextBlocks(HTMLParser):
             self.text.append(" ")
             return
         hidden = bool(self.open and self.open[-1][2])
+        if tag == "a":
+            self.in_link = True
         if tag in INLINE and not named & LEFT_OUT_NAMES:
             return
         self.end_block()
@@ -75,8 +94,12 @@ class TextBlocks(HTMLParser):
             hidden = bool(self.open and self.open[-1][2])
         self.open.append((tag, ".".join([tag, *sorted(named)]),
                           hidden or tag in LEFT_OUT or bool(named & LEFT_OUT_NAMES) and tag not in ("html", "body")))
+        self.numbers.append(self.count)
+        self.count += 1
 
     def handle_endtag(self, tag: str) -> None:
+        if tag == "a":
+            self.in_link = False
         if any(name == tag for name, _, _ in self.open):
             self.end_block()
             self.close_last({tag}, set())
@@ -84,46 +107,67 @@ class TextBlocks(HTMLParser):
     def handle_data(self, data: str) -> None:
         if not (self.open and self.open[-1][2]):
             self.text.append(data)
+            self.linked += self.in_link * len(data.strip())
 
 
-def is_article(path: tuple[str, ...]) -> bool:
-    return bool(path) and path[-1].split(".")[0] in ("article", "main")
-
-
-def region(path: tuple[str, ...]) -> tuple[str, ...]:
-    """The part of a page a path belongs to: its article, or else the element around the block."""
+def article(path: tuple[str, ...]) -> tuple[str, ...]:
+    """The path of the outermost marked article around a block; empty if there is none."""
     for i, step in enumerate(path):
-        if is_article((step,)):
+        if step.split(".")[0] in ("article", "main"):
             return path[:i + 1]
-    return path[:-1]
+    return ()
+
+
+def marked_text(blocks: list[Block], weight: dict[tuple[str, ...], float], threshold: float) -> list[Block]:
+    """The blocks of marked articles that weigh at least ``threshold`` of the heaviest one."""
+    total: dict[tuple[str, ...], float] = defaultdict(float)
+    for b in blocks:
+        total[article(b.path)] += weight[b.path]
+    total.pop((), None)
+    least = threshold * max(total.values())
+    return [b for b in blocks if total.get(article(b.path), -1) >= least]
+
+
+def unmarked_text(blocks: list[Block], weight: dict[tuple[str, ...], float], threshold: float) -> list[Block]:
+    """The blocks on paths of running text, and all that stands with them but links before and after."""
+    plain = [i for i, b in enumerate(blocks) if not b.links] or range(len(blocks))
+    total: dict[tuple[str, ...], float] = defaultdict(float)
+    for i in plain:
+        total[blocks[i].path] += weight[blocks[i].path]
+    least = threshold * weight[max(total, key=total.__getitem__)]
+    running = {i for i in plain if weight[blocks[i].path] >= least}
+    inside: Counter[int] = Counter()
+    for i in running:
+        for element in blocks[i].elements[:-1]:
+            inside[element] += len(blocks[i].text)
+    nearly_all = AROUND * sum(len(blocks[i].text) for i in running)
+    holder = max((e for e, n in inside.items() if n >= nearly_all), default=None)  # numbers grow inwards
+    first, last = min(running), max(running)
+    return [b for i, b in enumerate(blocks) if i in running
+            or (holder is None or holder in b.elements) and (not b.links or first < i < last)]
 
 
 def main_text(html: str, threshold: float = 0.5) -> str:
     """The article's blocks in page order, two line feeds between them; empty if there are none.
 
-    Every path gets the mean text length and punctuation of its blocks. Both are smoothed
-    with the neighbouring paths, multiplied, and summed over the paths of each region, in
-    which short blocks such as headings count with the text they stand in. Regions below
-    ``threshold`` of the best one are dropped; where a page marks its article, only that counts.
+    Every path weighs the mean text length of its blocks times their mean punctuation. Where a
+    page marks its articles, only these count. Elsewhere, paths of at least ``threshold`` of the
+    weight of the path with most text are the article's, wherever they stand, and so are the
+    other blocks of the innermost element around nearly all of that text.
     """
     parser = TextBlocks()
     parser.feed(html)
     parser.close()
     parser.end_block()
     sums: dict[tuple[str, ...], list[int]] = defaultdict(lambda: [0, 0, 0])
-    for path, text in parser.blocks:
-        for i, n in enumerate((1, len(text), len(PUNCTUATION.findall(text)))):
-            sums[path][i] += n
-    ratios = [(chars / n, marks / n) for n, chars, marks in sums.values()]
-    weight: dict[tuple[str, ...], float] = defaultdict(float)
-    for i, path in enumerate(sums):
-        near = [ratios[i], *ratios[max(i - 1, 0):i + 2]]  # the path itself counts twice
-        length, marks = (sum(r[k] for r in near) / len(near) for k in (0, 1))
-        weight[region(path)] += length * (1 + marks) * sums[path][0]
-    candidates = [r for r in weight if is_article(r)] or list(weight)
-    least = threshold * max((weight[r] for r in candidates), default=0)
-    kept = {r for r in candidates if weight[r] >= least}
-    return "\n\n".join(text for path, text in parser.blocks if region(path) in kept)
+    for b in parser.blocks:
+        for i, n in enumerate((1, len(b.text), len(PUNCTUATION.findall(b.text)))):
+            sums[b.path][i] += n
+    weight = {path: chars / n * (1 + marks / n) for path, (n, chars, marks) in sums.items()}
+    if not parser.blocks:
+        return ""
+    choose = marked_text if any(article(path) for path in sums) else unmarked_text
+    return "\n\n".join(b.text for b in choose(parser.blocks, weight, threshold))
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:

@@ -217,6 +217,18 @@ def test_main_text(spark):
                      4: "Long text, with marks, and more.\n\nAnd an end.", 5: found[5]}
 
 
+def test_main_text_keeps_all_parts_of_an_unmarked_article():
+    part = "Some text of the article, with marks, and with more words than any menu has."
+    inner = (f"<h1>Title</h1><p>{part}</p>" * 10 + f"<blockquote>{part}</blockquote><ul><li>One<li>Two</ul>"
+             f"<section id=end><h2>End</h2><p>{part}</p></section><table><tr><td>3<td>4</table>")
+    page = (f"<body><div><ul><li><a href=a>Home</a><li><a href=b>News</a></ul></div><div id=content>{inner}</div>"
+            "<div>Imprint</div></body>")
+    expected = ["Title", part] * 10 + [part, "One", "Two", "End", part, "3", "4"]
+    assert main_text.main_text(page).split("\n\n") == expected
+    top = f"<body><ul><li><a href=a>Home</a><li><a href=b>News</a></ul>{inner}</body>"
+    assert main_text.main_text(top).split("\n\n") == expected
+
+
 def test_quality_rules(spark, empty):
     banner = "subscribe to our letter and read all about it every single day of the week"
     table = [(i, "\n".join([banner] * (i % 3 == 0) * 8 + [sentence(60)]), "host") for i in range(60)]
