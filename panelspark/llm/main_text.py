@@ -23,10 +23,13 @@ from panelspark.sources.tables import read_table
 # elements that never hold an article's own text
 LEFT_OUT = set("head script style noscript template nav header footer aside form button select textarea iframe "
                "svg menu dialog".split())
-# words in class, id or role that name such parts
+# names in class, id or role of such parts, by their first or last word: "cookie-notice", "site-header"
 LEFT_OUT_NAMES = set("ad ads advert advertisement advertising banner breadcrumb comment comments consent cookie "
                      "cookies disqus footer header masthead menu modal nav navbar navigation newsletter notice popup "
                      "promo related share sharing sidebar social sponsor sponsored subscribe widget".split())
+COMMENTS = {"comment", "comments", "disqus"}  # these can be longer than the article
+# words of names that tell what an element has or allows, not what it is: "no-sidebar", "comments-open"
+SETTINGS = set("no not has have with without open opened closed enabled disabled".split())
 # elements that belong to the text around them
 INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark nobr q rp rt ruby s "
              "samp small span strike strong sub sup time tt u var".split())
@@ -40,6 +43,12 @@ AROUND = 0.9  # of the running text that the element taken for the article's hol
 PUNCTUATION = re.compile(r"[.,;:!?…。，、！？]")
 
 
+def left_out_names(names: list[str]) -> set[str]:
+    """The words by which an element with these names is to be left out."""
+    parts = [[w for w in re.split("[_-]+", name) if w] for name in names]
+    return {w for p in parts if p and not SETTINGS & set(p) for w in (p[0], p[-1])} & LEFT_OUT_NAMES
+
+
 class Block(NamedTuple):
     path: tuple[str, ...]
     elements: tuple[int, ...]  # the numbers of the elements it stands in
@@ -57,6 +66,7 @@ class TextBlocks(HTMLParser):
         self.text: list[str] = []
         self.numbers: list[int] = []  # of the open elements, in page order
         self.count = 0
+        self.doubtful: set[int] = set()  # elements to leave out unless they hold most of the text
         self.in_link = False
         self.linked = 0  # characters of the present block that are links
 
@@ -77,14 +87,15 @@ class TextBlocks(HTMLParser):
                 return
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        named = {w for k, v in attrs if k in ("class", "id", "role") for w in re.split(r"[\s_-]+", (v or "").lower())}
+        names = [n for k, v in attrs if k in ("class", "id", "role") for n in (v or "").lower().split()]
         if tag in EMPTY:
             self.text.append(" ")
             return
         hidden = bool(self.open and self.open[-1][2])
         if tag == "a":
             self.in_link = True
-        if tag in INLINE and not named & LEFT_OUT_NAMES:
+        unwanted = left_out_names(names) if names and tag not in ("html", "body") else set()
+        if tag in INLINE and not unwanted:
             return
         self.end_block()
         if tag in CLOSED_BY:
@@ -92,8 +103,10 @@ class TextBlocks(HTMLParser):
         elif tag not in INLINE:
             self.close_last({"p"}, {"article", "main", "section", "div", "td", "li", "blockquote", "body"})
             hidden = bool(self.open and self.open[-1][2])
-        self.open.append((tag, ".".join([tag, *sorted(named)]),
-                          hidden or tag in LEFT_OUT or bool(named & LEFT_OUT_NAMES) and tag not in ("html", "body")))
+        words = {w for n in names for w in re.split("[_-]+", n)}
+        self.open.append((tag, ".".join([tag, *sorted(words)]), hidden or tag in LEFT_OUT or bool(unwanted & COMMENTS)))
+        if unwanted and tag not in ("article", "main"):
+            self.doubtful.add(self.count)
         self.numbers.append(self.count)
         self.count += 1
 
@@ -104,6 +117,21 @@ class TextBlocks(HTMLParser):
             self.end_block()
             self.close_last({tag}, set())
 
+    def wanted(self) -> list[Block]:
+        """The blocks outside elements with names of other parts, where these do not hold most of the text.
+
+        A single block, such as a notice on a page with little else, is never taken for the article.
+        """
+        held: Counter[int] = Counter()
+        times: Counter[int] = Counter()
+        for b in self.blocks:
+            for element in self.doubtful.intersection(b.elements):
+                held[element] += len(b.text)
+                times[element] += 1
+        half = sum(len(b.text) for b in self.blocks) / 2
+        out = {element for element, n in held.items() if n <= half or times[element] == 1}
+        return [b for b in self.blocks if out.isdisjoint(b.elements)]
+
     def handle_data(self, data: str) -> None:
         if not (self.open and self.open[-1][2]):
             self.text.append(data)
@@ -159,15 +187,16 @@ def main_text(html: str, threshold: float = 0.5) -> str:
     parser.feed(html)
     parser.close()
     parser.end_block()
+    blocks = parser.wanted()
     sums: dict[tuple[str, ...], list[int]] = defaultdict(lambda: [0, 0, 0])
-    for b in parser.blocks:
+    for b in blocks:
         for i, n in enumerate((1, len(b.text), len(PUNCTUATION.findall(b.text)))):
             sums[b.path][i] += n
     weight = {path: chars / n * (1 + marks / n) for path, (n, chars, marks) in sums.items()}
-    if not parser.blocks:
+    if not blocks:
         return ""
     choose = marked_text if any(article(path) for path in sums) else unmarked_text
-    return "\n\n".join(b.text for b in choose(parser.blocks, weight, threshold))
+    return "\n\n".join(b.text for b in choose(blocks, weight, threshold))
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:

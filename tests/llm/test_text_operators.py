@@ -229,6 +229,16 @@ def test_main_text_keeps_all_parts_of_an_unmarked_article():
     assert main_text.main_text(top).split("\n\n") == expected
 
 
+@pytest.mark.parametrize("start", [
+    "div class='content no-sidebar'", "main class='has-sidebar'", "article class='post comments-open'",
+    "div class='sidebar-right'", "article class='social'"])
+def test_main_text_of_articles_named_after_other_parts(start):
+    text = "The text of the article, with marks, and long enough."
+    page = (f"<body><div class='site-header'>A name, and a motto.</div><{start}><h1>Title</h1><p>{text}</p>"
+            f"<div class='comments-area'><p>{text * 3}</p></div></{start.split()[0]}></body>")
+    assert main_text.main_text(page) == f"Title\n\n{text}"
+
+
 def test_quality_rules(spark, empty):
     banner = "subscribe to our letter and read all about it every single day of the week"
     table = [(i, "\n".join([banner] * (i % 3 == 0) * 8 + [sentence(60)]), "host") for i in range(60)]
