@@ -17,8 +17,11 @@ from panelspark.sources.tables import read_table
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents whose language can be told, whatever language that is."""
-    found = identify_languages(docs, F.lit(True)).where(F.col("lang_pred") != UNKNOWN)
+    """Documents whose language can be told, whatever language that is.
+
+    Where no document is labelled, there is nothing to tell it by, and all texts with letters stay.
+    """
+    found = identify_languages(docs, F.lit(True)).where(~F.col("lang_pred").eqNullSafe(UNKNOWN))
     return docs.join(found.select("doc_id"), "doc_id", "left_semi").select(docs.columns)
 
 

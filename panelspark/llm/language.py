@@ -65,7 +65,7 @@ def identify_languages(docs: DataFrame, learnable: Column, per_language: int = 2
 
     The classifier is fitted on at most ``per_language`` documents of each language among
     those that ``learnable`` allows. Texts that are null or have no letter are ``und`` with
-    score 0, and so is everything if nothing is labelled.
+    score 0. If nothing is labelled, the language of all other texts is null, with score 0.
     """
     sample = training_sample(docs, learnable, per_language).toPandas()  # bounded by the parameter
     names, weights = ([], None) if sample.empty else fit_languages(sample["text"].tolist(), sample["lang"].tolist())
@@ -76,7 +76,10 @@ def identify_languages(docs: DataFrame, learnable: Column, per_language: int = 2
             for start, end in slices(texts):
                 lang, score = [UNKNOWN] * (end - start), np.zeros(end - start)
                 lettered = [i for i in range(end - start) if any(map(str.isalpha, texts[start + i]))]
-                if names and lettered:
+                if not names:
+                    for i in lettered:
+                        lang[i] = None
+                elif lettered:
                     margins = presence([texts[start + i] for i in lettered]) @ weights
                     score[lettered] = np.clip((margins.max(axis=1) + 1) / 2, 0, 1)
                     for i, best in zip(lettered, margins.argmax(axis=1)):

@@ -13,6 +13,7 @@ import tiktoken
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from panelspark.llm import (byte_pairs, language, likelihood, main_text, near_copies, packing, quality, search,
                             sharding, token_files)
 from panelspark.llm.components import connected_components
@@ -273,6 +274,12 @@ def test_languages_on_held_out_documents(spark, data_dir, docs, empty):
     assert language.identify_languages(empty, F.lit(True)).count() == 0
 
 
+def test_corpus_without_language_labels_keeps_its_texts(spark):
+    table = [(1, "some words", None), (2, "12 34", None), (3, None, None), (4, "mots", None)]
+    docs = spark.createDataFrame(table, "doc_id long, text string, lang string")
+    assert {r["doc_id"] for r in corpus_pipeline.known_language(spark, docs, "").collect()} == {1, 4}
+
+
 def test_likelihood_prefers_the_order_it_has_seen(spark, docs, empty):
     table = [(i, " red green blue" * 150) for i in range(60)] + [(100, " red blue green" * 150), (101, None)]
     found = {r["doc_id"]: r for r in likelihood.pseudo_likelihood(
