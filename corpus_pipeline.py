@@ -1,6 +1,7 @@
 """A corpus prepared for training: known language, good quality, no near copies, packed.
 
-Every stage reads what the stage before it wrote and works on all of it.
+Every stage reads what the stage before it wrote and works on all of it. Documents are told
+apart by id and text together, so those without an id, or with one that others share, stay.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from panelspark.llm.language import UNKNOWN, identify_languages
 from panelspark.llm.near_copies import near_copy_groups
 from panelspark.llm.packing import pack_documents
-from panelspark.llm.quality import without_common_lines
+from panelspark.llm.quality import document_key, without_common_lines
 from panelspark.llm.tables import saved, tokenizer_file
 from panelspark.sources.tables import read_table
 
@@ -21,8 +22,9 @@ def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
     Where no document is labelled, there is nothing to tell it by, and all texts with letters stay.
     """
-    found = identify_languages(docs, F.lit(True)).where(~F.col("lang_pred").eqNullSafe(UNKNOWN))
-    return docs.join(found.select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    found = identify_languages(docs.withColumn("doc_id", document_key()), F.lit(True))
+    known = found.where(~F.col("lang_pred").eqNullSafe(UNKNOWN)).select(F.col("doc_id").alias("_key"))
+    return docs.withColumn("_key", document_key()).join(known, "_key", "left_semi").select(docs.columns)
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -31,9 +33,14 @@ def good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The document with the smallest id of each group of near copies."""
-    first = near_copy_groups(docs).where(F.col("doc_id") == F.col("component_id"))
-    return docs.join(first.select("doc_id"), "doc_id", "left_semi").select(docs.columns).dropDuplicates(["doc_id"])
+    """The document with the smallest id of each group of near copies; one without an id if none has any."""
+    keyed = docs.withColumn("_key", document_key())
+    groups = near_copy_groups(docs.withColumn("doc_id", document_key())).select(
+        F.col("doc_id").alias("_key"), "component_id").distinct()
+    first = (keyed.select("_key", "doc_id").distinct().join(groups, "_key").groupBy("component_id")
+             .agg(F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_key")).alias("first")))
+    return (keyed.join(first.select("first._key"), "_key", "left_semi").dropDuplicates(["_key"])
+            .select(docs.columns))
 
 
 def packed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -131,7 +131,7 @@ def judge_documents(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
 def without_common_lines(docs: DataFrame) -> DataFrame:
     """The documents that are kept, in the columns of ``docs``, without their source's common lines.
 
-    Where lines go, ``n_chars`` follows the text. Rows without an id or text are not kept.
+    Where lines go, ``n_chars`` follows the text. Rows without text are not kept.
     """
     verdict, common = judge_documents(docs)
     kept = docs.withColumn("_key", document_key()).join(

@@ -280,6 +280,16 @@ def test_corpus_without_language_labels_keeps_its_texts(spark):
     assert {r["doc_id"] for r in corpus_pipeline.known_language(spark, docs, "").collect()} == {1, 4}
 
 
+def test_corpus_keeps_texts_without_an_id_of_their_own(spark):
+    a, b, c, d = (sentence(80) for _ in range(4))
+    table = [(None, a, "xx", "s"), (1, b, "xx", "s"), (1, c, "xx", "s"), (2, c, "xx", "s"), (None, b, "xx", "s"),
+             (1, b, "xx", "s"), (4, d + " end", "xx", "s"), (3, d, "xx", "s")]
+    docs = spark.createDataFrame(table, "doc_id long, text string, lang string, source string")
+    for _, stage in corpus_pipeline.STAGES[:3]:
+        docs = stage(spark, docs, "")
+    assert sorted((r["text"], r["doc_id"]) for r in docs.collect()) == sorted([(a, None), (b, 1), (c, 1), (d, 3)])
+
+
 def test_likelihood_prefers_the_order_it_has_seen(spark, docs, empty):
     table = [(i, " red green blue" * 150) for i in range(60)] + [(100, " red blue green" * 150), (101, None)]
     found = {r["doc_id"]: r for r in likelihood.pseudo_likelihood(
