@@ -1,79 +1,61 @@
-"""A slow STL written point by point, to check the batched implementation against.
+"""STL written out point by point from its published definition, to check the batched one against.
 
-Each local fit solves its weighted least-squares problem directly; windows, bandwidths
-and robustness weights follow the published procedure.
+Every local fit is a least-squares problem solved on its own. ``nearest`` is the distance to
+the q-th nearest position; with fewer than q positions, the farthest one's distance times q / n.
 """
 
 import numpy as np
 
 
-def tricube(u):
-    return np.where(u < 1, (1 - u ** 3) ** 3, 0.0)
+def fit_at(x, positions, values, q, weights):
+    """The local line through ``values``, read at ``x``; None if every weight is zero.
 
-
-def local_fit(y, x0, lo, hi, span, degree, rw):
-    n = len(y)
-    pos = np.arange(lo, hi + 1, dtype=float)              # 1-based positions in the window
-    h = max(x0 - lo, hi - x0)
-    if span > n:
-        h += (span - n) // 2
-    r = np.abs(pos - x0)
-    w = np.where(r <= 0.001 * h, 1.0, np.where(r <= 0.999 * h, tricube(r / h) if h > 0 else 0.0, 0.0))
-    w = w * rw[lo - 1:hi]
-    if w.sum() <= 0:
+    Where nearly all weight is on one position, no slope can be told, and the fit is a mean.
+    """
+    away = np.abs(positions - x)
+    n = len(positions)
+    nearest = np.sort(away)[q - 1] if q <= n else away.max() * q / n
+    w = weights * np.clip(1 - (away / nearest) ** 3, 0, None) ** 3
+    if not w.any():
         return None
-    vals = y[lo - 1:hi]
-    if degree == 0 or h == 0:
-        return float((w * vals).sum() / w.sum())
-    mean = (w * pos).sum() / w.sum()
-    var = (w * (pos - mean) ** 2).sum() / w.sum()
-    if np.sqrt(var) <= 0.001 * (n - 1):
-        return float((w * vals).sum() / w.sum())
-    a = np.array([[w.sum(), (w * pos).sum()], [(w * pos).sum(), (w * pos * pos).sum()]])
-    b = np.array([(w * vals).sum(), (w * pos * vals).sum()])
-    c0, c1 = np.linalg.solve(a, b)
-    return float(c0 + c1 * x0)
+    mean = np.average(positions, weights=w)
+    if np.average((positions - mean) ** 2, weights=w) <= (0.001 * (n - 1)) ** 2:
+        return np.average(values, weights=w)
+    root = np.sqrt(w)
+    line = np.column_stack([root, root * (positions - x)])
+    return np.linalg.lstsq(line, root * values, rcond=None)[0][0]
 
 
-def smooth(y, span, degree, rw):
-    n = len(y)
-    out = np.empty(n)
-    width = min(span, n)
-    for i in range(1, n + 1):
-        lo = 1 if span >= n else min(max(1, i - (span + 1) // 2 + 1), n - span + 1)
-        v = local_fit(y, i, lo, lo + width - 1, span, degree, rw)
-        out[i - 1] = y[i - 1] if v is None else v
-    return out
+def loess(values, q, weights, beyond=False):
+    """Fits at every position, and with ``beyond`` one step before the first and after the last."""
+    positions = np.arange(1.0, len(values) + 1)
+    fits = [fit_at(x, positions, values, q, weights) for x in positions]
+    fits = [v if f is None else f for f, v in zip(fits, values)]
+    if beyond:
+        ends = [fit_at(x, positions, values, q, weights) for x in (0.0, len(values) + 1.0)]
+        fits = [fits[0] if ends[0] is None else ends[0], *fits, fits[-1] if ends[1] is None else ends[1]]
+    return np.array(fits)
+
+
+def average(values, length):
+    return np.array([values[i:i + length].mean() for i in range(len(values) - length + 1)])
 
 
-def stl(y, period=12, ns=7, nt=23, nl=13, inner=2, outer=15):
+def stl(y, period=12, seasonal=7, trend=23, low_pass=13, inner=2, outer=15):
     y = np.asarray(y, float)
     n = len(y)
-    trend = np.zeros(n)
-    rw = np.ones(n)
-    seasonal = np.zeros(n)
-    for k in range(outer + 1):
+    smooth, weights = np.zeros(n), np.ones(n)
+    for turn in range(outer + 1):
         for _ in range(inner):
-            detr = y - trend
             cycle = np.empty(n + 2 * period)
             for j in range(period):
-                sub = detr[j::period]
-                srw = rw[j::period]
-                m = len(sub)
-                sm = smooth(sub, ns, 1, srw)
-                first = local_fit(sub, 0, 1, min(ns, m), ns, 1, srw)
-                last = local_fit(sub, m + 1, max(1, m - ns + 1), m, ns, 1, srw)
-                ext = [sm[0] if first is None else first, *sm, sm[-1] if last is None else last]
-                cycle[j::period] = ext
-            def ma(x, w):
-                return np.convolve(x, np.ones(w) / w, mode="valid")
-            low = smooth(ma(ma(ma(cycle, period), period), 3), nl, 1, np.ones(n))
-            seasonal = cycle[period:period + n] - low
-            trend = smooth(y - seasonal, nt, 1, rw)
-        if k < outer:
-            r = np.abs(y - trend - seasonal)
-            r = np.where(r <= 1e-9 * np.abs(y).max(), 0.0, r)   # rounding noise is an exact fit
-            h = 6 * np.median(r)
-            u = r / h if h > 0 else np.where(r > 0, np.inf, 0.0)
-            rw = np.where(r <= 0.001 * h, 1.0, np.where(r <= 0.999 * h, (1 - u ** 2) ** 2, 0.0))
-    return trend, seasonal, y - trend - seasonal
+                cycle[j::period] = loess((y - smooth)[j::period], seasonal, weights[j::period], beyond=True)
+            low = loess(average(average(average(cycle, period), period), 3), low_pass, np.ones(n))
+            season = cycle[period:-period] - low
+            smooth = loess(y - season, trend, weights)
+        left = np.abs(y - season - smooth)
+        left[left <= 1e-9 * (y.max() - y.min())] = 0
+        limit = 6 * np.median(left)
+        share = np.divide(left, limit, out=np.where(left > 0, 1.0, 0.0), where=limit > 0)
+        weights = np.clip(1 - share ** 2, 0, None) ** 2
+    return smooth, season, y - season - smooth
