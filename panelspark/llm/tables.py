@@ -48,12 +48,13 @@ def numbered_within(df: DataFrame, group: str, order: list[Column], name: str, c
             .drop("_cell", "_place", "_group", "_of", "_start"))
 
 
-def slices(texts: list[str], limit: int = 2_000_000) -> Iterator[tuple[int, int]]:
-    """Ranges of ``texts`` of about ``limit`` characters, to bound what a task holds at once."""
+def slices(texts: list[str], limit: int = 2_000_000, rows: int | None = None) -> Iterator[tuple[int, int]]:
+    """Ranges of ``texts`` of about ``limit`` characters, and at most ``rows`` texts, to bound what
+    a task holds at once."""
     start, held = 0, 0
     for i, text in enumerate(texts):
         held += len(text)
-        if held >= limit:
+        if held >= limit or i + 1 - start == rows:
             yield start, i + 1
             start, held = i + 1, 0
     if start < len(texts):
