@@ -1,15 +1,15 @@
 """The province-by-month panel: mapped and imputed weather joined with pivoted demand.
 
 Plan shape: weather joins the mapping on the station id (Spark broadcasts the mapping
-when its size allows), one partial aggregate per (province, calendar month) computes the
-three imputation means and is joined back, demand is pivoted with one conditional-MAX
+when its size allows), a window over each province's calendar month gives the three
+imputation means in the same pass, demand is pivoted with one conditional-MAX
 aggregate (one shuffle, partial aggregation before it), and a left join on (province,
 year, month) brings them together.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelspark import schemas
@@ -39,18 +39,15 @@ def impute_temperatures(weather: DataFrame, columns=schemas.TEMPERATURES,
     filter. A calendar month without any value stays NULL; no rows are created.
     With ``keep_original`` the unfilled values stay as ``<column>_staged``.
 
-    The means are one partially aggregated row per (province, calendar month) joined
-    back to the rows, rather than a window: adaptive execution can split a skewed join,
-    while a window puts a whole partition key into one task.
+    The means come from a window, so weather is read once. A window's rows are one province's
+    Januaries, say: as many as it has stations and years, however large the table is.
     """
-    keys = ["province_name", "month"]
-    means = weather.groupBy(*keys).agg(*[F.avg(c).alias(f"_mean_{c}") for c in columns])
-    joined = weather.join(means, keys, "left")
-    filled = [F.coalesce(F.col(c), F.col(f"_mean_{c}")).cast(schemas.IMPUTED_DECIMAL).alias(c)
+    alike = Window.partitionBy("province_name", "month")
+    filled = [F.coalesce(F.col(c), F.avg(c).over(alike)).cast(schemas.IMPUTED_DECIMAL).alias(c)
               for c in columns]
     extra = [F.col(c).alias(f"{c}_staged") for c in columns] if keep_original else []
     others = [c for c in schemas.WEATHER_COLUMNS if c not in columns]
-    out = joined.select(*others, *filled, *extra)
+    out = weather.select(*others, *filled, *extra)
     return out.select(*schemas.WEATHER_COLUMNS, *[f"{c}_staged" for c in columns if keep_original])
 
 

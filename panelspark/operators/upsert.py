@@ -1,10 +1,9 @@
 """Merges that keep curated tables current without re-reading every load.
 
-Curated demand: one row per (province, metric, year, month) with the largest value
-over all loads, the first and last load time and the set of load times (its size is
-the number of loads). The merge is a full outer join of the current rows with one
-aggregate of the new rows; MAX, MIN and set union are order-independent and idempotent,
-so merging a load twice, or in pieces, changes nothing.
+Curated demand has one row per (province, metric, year, month) with the largest value over all
+loads, the first and last load time and the number of loads. All four follow from the figures
+of single loads by maximum, minimum and sum, in any order and in any number of steps; a load's
+figure that is already known counts as no further load.
 
 Staged weather: a station-year is replaced as a whole by the rows of its most recently
 landed file; other station-years stay as they are.
@@ -19,47 +18,38 @@ CURATED_KEYS = ["province_name", "metric", "year", "month"]
 STATION_YEAR = ["station_id", "year"]
 
 
-def summarize_loads(staged: DataFrame) -> DataFrame:
-    """Per curated key: largest value, first and last load time, set of load times."""
-    return (staged.groupBy(*CURATED_KEYS)
-            .agg(F.max("value").alias("value"), F.min("extracted_at").alias("first_loaded"),
-                 F.max("extracted_at").alias("last_loaded"),
-                 F.array_sort(F.collect_set("extracted_at")).alias("load_times")))
+def load_figures(staged: DataFrame) -> DataFrame:
+    """The largest value of each curated key in each load, as a curated row of its own."""
+    at = F.col("extracted_at")
+    return (staged.groupBy(*CURATED_KEYS, "extracted_at").agg(F.max("value").alias("value"))
+            .select(*CURATED_KEYS, "value", at.alias("first_loaded"), at.alias("last_loaded"),
+                    at.isNotNull().cast("bigint").alias("loads")))
 
 
-def merge_curated(current: DataFrame | None, summary: DataFrame) -> DataFrame:
-    """Current curated rows combined with a summary of new rows."""
-    if current is None:
-        return summary.select(*CURATED_KEYS, "value", "first_loaded", "last_loaded", "load_times")
-    new = summary.select(*CURATED_KEYS, *[F.col(c).alias(f"_n_{c}") for c in
-                                          ("value", "first_loaded", "last_loaded", "load_times")])
-    both = current.join(new, CURATED_KEYS, "full_outer")
-    empty = F.array().cast("array<timestamp_ntz>")
-    return both.select(
-        *CURATED_KEYS,
-        F.greatest("value", "_n_value").alias("value"),
-        F.least("first_loaded", "_n_first_loaded").alias("first_loaded"),
-        F.greatest("last_loaded", "_n_last_loaded").alias("last_loaded"),
-        F.array_sort(F.array_union(F.coalesce("load_times", empty), F.coalesce("_n_load_times", empty)))
-        .alias("load_times"))
+def without_known_loads(figures: DataFrame, known: DataFrame) -> DataFrame:
+    """``figures``, counting no load where ``known`` already has the key's figure of that load."""
+    keys = [*CURATED_KEYS, "first_loaded"]
+    seen = known.select(*keys).distinct().withColumn("_known", F.lit(True))
+    return (figures.join(seen, keys, "left")
+            .withColumn("loads", F.when(F.col("_known"), F.lit(0)).otherwise(F.col("loads")).cast("bigint"))
+            .select(figures.columns))
 
 
-def curated_view(curated: DataFrame) -> DataFrame:
-    """The curated table as published: the number of loads instead of their times."""
-    return curated.select(*CURATED_KEYS, "value", "first_loaded", "last_loaded",
-                          F.size("load_times").cast("bigint").alias("loads"))
+def combined(figures: DataFrame) -> DataFrame:
+    """Curated rows brought together: one per key."""
+    return figures.groupBy(*CURATED_KEYS).agg(
+        F.max("value").alias("value"), F.min("first_loaded").alias("first_loaded"),
+        F.max("last_loaded").alias("last_loaded"), F.sum("loads").alias("loads"))
 
 
-def merge_station_years(current: DataFrame | None, batch: DataFrame) -> DataFrame:
+def merge_station_years(current: DataFrame, batch: DataFrame) -> DataFrame:
     """Replaces every station-year of ``batch`` by the rows of its latest landed file.
 
     Both sides carry ``landed_at``. For each station-year the rows with the latest
     landing time win, the batch winning ties, so re-merging a batch changes nothing and
     an older file arriving late does not replace a newer one.
     """
-    tagged = batch.withColumn("_src", F.lit(1))
-    if current is not None:
-        tagged = current.withColumn("_src", F.lit(0)).unionByName(tagged)
+    tagged = current.withColumn("_src", F.lit(0)).unionByName(batch.withColumn("_src", F.lit(1)))
     version = F.struct(F.col("landed_at").alias("t"), F.col("_src").alias("s"))
     best = F.max(version).over(Window.partitionBy(*STATION_YEAR))
     return (tagged.withColumn("_best", best).where(version == F.col("_best"))

@@ -1,9 +1,8 @@
 """Incremental jobs: merges into curated tables and an ingestion that can resume.
 
-Curated tables are year-partitioned Parquet tables. A merge reads the partitions its
-batch touches, combines them with the batch, and replaces just those partitions
-(:mod:`panelspark.sources.partitioned`). Every merge is idempotent and independent of
-order, so a merge repeated after a failure, or a batch arriving twice, changes nothing.
+A demand merge appends the figures of its loads; now and then the figures appended since are
+folded into the curated rows. A weather merge reads the years its batch touches and replaces just
+those. Every merge is independent of order, and repeating one, whole or in part, changes nothing.
 """
 
 from __future__ import annotations
@@ -15,41 +14,60 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from panelspark import schemas
-from panelspark.operators import panel as panel_ops
 from panelspark.operators import staging, upsert
 from panelspark.plans import common
-from panelspark.sources import landed
-from panelspark.sources.partitioned import ensure_table, read_table, replace_partitions
+from panelspark.sources import landed, versions
 from panelspark.workspace import new_job_dir
 
 # ---------------------------------------------------------------- demand
 
-CURATED_STORED = T.StructType([
+CURATED = T.StructType([
     T.StructField("province_name", T.StringType()), T.StructField("metric", T.StringType()),
     T.StructField("year", T.IntegerType()), T.StructField("month", T.IntegerType()),
     T.StructField("value", schemas.MEASURE_DECIMAL),
     T.StructField("first_loaded", T.TimestampNTZType()), T.StructField("last_loaded", T.TimestampNTZType()),
-    T.StructField("load_times", T.ArrayType(T.TimestampNTZType())),
+    T.StructField("loads", T.LongType()),
 ])
+# figures lie in folders by the curated rows they come after and by the day of their load
+FIGURES = T.StructType([*CURATED.fields, T.StructField("since", T.LongType()), T.StructField("loaded_on", T.DateType())])
+
+
+def _figures(spark: SparkSession, path: str) -> DataFrame:
+    """All figures ever merged into the table at ``path``."""
+    spark.createDataFrame([], FIGURES).write.mode("append").partitionBy("since", "loaded_on").parquet(f"{path}/figures")
+    return spark.read.schema(FIGURES).parquet(f"{path}/figures")
 
 
 def curated_demand(spark: SparkSession, path: str) -> DataFrame:
-    """The curated demand table at ``path`` as published (with the number of loads)."""
-    ensure_table(spark, path, CURATED_STORED, ["year"])
-    return upsert.curated_view(read_table(spark, path, CURATED_STORED))
+    """The curated demand table at ``path``: its curated rows and the figures merged since."""
+    rows = versions.read_table(spark, f"{path}/curated", CURATED)
+    recent = _figures(spark, path).where(F.col("since") == versions.current_version(spark, f"{path}/curated"))
+    return upsert.combined(rows.unionByName(recent.select(*rows.columns)))
 
 
-def merge_tourism_loads(spark: SparkSession, path: str, staged: DataFrame) -> DataFrame:
+def merge_tourism_loads(spark: SparkSession, path: str, staged: DataFrame) -> None:
     """Merges staged demand rows into the curated table at ``path``.
 
-    Only the years present in ``staged`` are read and rewritten. Returns the distinct
-    provinces the merge touched.
+    The merge appends one figure for each key and load in ``staged``, and reads only figures of
+    loads of the same days, to tell which of them are new.
     """
-    ensure_table(spark, path, CURATED_STORED, ["year"])
-    summary = upsert.summarize_loads(staged)
-    current = read_table(spark, path, CURATED_STORED).join(summary.select("year").distinct(), "year", "left_semi")
-    replace_partitions(upsert.merge_curated(current, summary).select(*CURATED_STORED.fieldNames()), path, ["year"])
-    return staged.select("province_name").distinct()
+    figures = upsert.load_figures(staged).withColumn("loaded_on", F.to_date("first_loaded")).persist()
+    try:
+        days = [r[0] for r in figures.select("loaded_on").distinct().collect()]  # named, so that others aren't read
+        known = _figures(spark, path).where(F.col("loaded_on").isin(days))
+        since = F.lit(versions.current_version(spark, f"{path}/curated"))
+        (upsert.without_known_loads(figures, known).withColumn("since", since)
+         .write.mode("append").partitionBy("since", "loaded_on").parquet(f"{path}/figures"))
+    finally:
+        figures.unpersist()
+
+
+def compact_demand(spark: SparkSession, path: str) -> None:
+    """Folds the figures merged so far into the curated rows, so that readers have less to do.
+
+    Nothing may be merged meanwhile. If it stops half-way, the table is as it was.
+    """
+    versions.replace_table(curated_demand(spark, path), f"{path}/curated")
 
 
 def _time_batches(df: DataFrame, column: str, parts: int) -> list[DataFrame]:
@@ -81,12 +99,14 @@ def _time_batches(df: DataFrame, column: str, parts: int) -> list[DataFrame]:
     return batches
 
 
-def tourism_upsert(spark: SparkSession, folder: str, batches: int = 4) -> DataFrame:
+def tourism_upsert(spark: SparkSession, folder: str, batches: int = 4, compact_every: int = 3) -> DataFrame:
     """Merges the raw demand table's loads, in time order and in batches, into a curated
     table keyed by province, metric and month."""
     path = f"{new_job_dir(spark, 'tourism_upsert')}/curated_tourism"
-    for batch in _time_batches(common.staged_tourism(spark, folder), "extracted_at", batches):
+    for done, batch in enumerate(_time_batches(common.staged_tourism(spark, folder), "extracted_at", batches), 1):
         merge_tourism_loads(spark, path, batch)
+        if done % compact_every == 0:
+            compact_demand(spark, path)
     return curated_demand(spark, path)
 
 
@@ -107,9 +127,9 @@ def staged_with_landing(files: DataFrame, at) -> DataFrame:
     return staged.withColumnRenamed("modified", "landed_at").select(*STAGED_UPSERT_COLUMNS)
 
 
-def staged_weather(spark: SparkSession, path: str) -> DataFrame:
-    ensure_table(spark, path, STAGED_STORED, ["year"])
-    return read_table(spark, path, STAGED_STORED)
+def staged_weather(spark: SparkSession, path: str, years: list[int] | None = None) -> DataFrame:
+    """The staged weather table at ``path``, or only some years of it."""
+    return versions.read_parts(spark, path, "year", STAGED_STORED, years)
 
 
 def merge_staged_weather(spark: SparkSession, path: str, batch: DataFrame) -> None:
@@ -118,10 +138,9 @@ def merge_staged_weather(spark: SparkSession, path: str, batch: DataFrame) -> No
 
     ``batch`` is read twice (its years, then its rows): persist it when it is costly.
     """
-    years = [r["year"] for r in batch.select("year").distinct().collect()]  # named in the filter, so others aren't read
-    current = staged_weather(spark, path).where(F.col("year").isin(years))
-    replace_partitions(upsert.merge_station_years(current, batch).select(*STAGED_STORED.fieldNames()),
-                       path, ["year"])
+    years = [r["year"] for r in batch.select("year").distinct().collect()]
+    merged = upsert.merge_station_years(staged_weather(spark, path, years), batch)
+    versions.replace_parts(merged.select(*STAGED_STORED.fieldNames()), path, "year")
 
 
 def merge_climate_files(spark: SparkSession, path: str, files: DataFrame) -> None:
@@ -177,11 +196,3 @@ def _finished(spark: SparkSession, state_dir: str, kind: str, schema: str | T.St
 def resumable_table(spark: SparkSession, state_dir: str) -> DataFrame:
     """The raw climate rows of every finished chunk."""
     return _finished(spark, state_dir, "rows", schemas.RAW_CLIMATE)
-
-
-# ---------------------------------------------------------------- panel from curated tables
-
-def panel_from_curated(staged_weather: DataFrame, curated_demand: DataFrame, mapping: DataFrame) -> DataFrame:
-    """The panel rebuilt from the staged weather table and the curated demand table."""
-    weather = panel_ops.impute_temperatures(panel_ops.mapped_weather(staged_weather, mapping))
-    return panel_ops.build_panel(weather, panel_ops.pivot_tourism(curated_demand))

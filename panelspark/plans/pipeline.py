@@ -10,7 +10,7 @@ from panelspark.operators import loads as load_ops
 from panelspark.operators import panel as panel_ops
 from panelspark.operators import quality, staging
 from panelspark.plans import common
-from panelspark.sources import jdbc, landed, series, sinks
+from panelspark.sources import jdbc, landed, series, sinks, versions
 from panelspark.workspace import new_job_dir
 
 # Years the weather download covers: from the first analysed year to the last complete
@@ -26,8 +26,7 @@ def run_ingest_climate(spark: SparkSession, files: DataFrame, target: str) -> tu
     """
     rows = landed.climate_records(files, common.run_timestamp())
     result = sinks.refresh_table(rows, target)
-    table = spark.read.parquet(target) if result.written else spark.createDataFrame([], schemas.RAW_CLIMATE)
-    return table, {"extracted": result.rows, "loaded": result.rows if result.written else 0}
+    return versions.read_table(spark, target, schemas.RAW_CLIMATE), {"extracted": result.rows, "loaded": result.rows}
 
 
 def run_ingest_tourism(spark: SparkSession, downloaded: DataFrame, mapping: DataFrame,
@@ -39,11 +38,8 @@ def run_ingest_tourism(spark: SparkSession, downloaded: DataFrame, mapping: Data
     at = common.run_timestamp()
     rows = series.flatten_series(series.classify_series(downloaded, mapping), at)
     result = sinks.append_table(rows, target)
-    if result.written:
-        table = spark.read.parquet(target).where(F.col("extracted_at") == at)
-    else:
-        table = spark.createDataFrame([], schemas.RAW_TOURISM)
-    return table, {"extracted": result.rows, "loaded": result.rows if result.written else 0}
+    table = spark.read.schema(schemas.RAW_TOURISM).parquet(target).where(F.col("extracted_at") == at)
+    return table, {"extracted": result.rows, "loaded": result.rows}
 
 
 def ingest_climate(spark: SparkSession, folder: str) -> DataFrame:
@@ -52,7 +48,7 @@ def ingest_climate(spark: SparkSession, folder: str) -> DataFrame:
     target = f"{new_job_dir(spark, 'ingest_climate')}/raw_aemet_climate"
     table, counts = run_ingest_climate(spark, common.climate_files(spark, folder), target)
     if counts["loaded"]:
-        common.remember(spark, folder, "raw_climate", target, table.columns)
+        common.remember(spark, folder, "raw_climate", versions.current_folder(spark, target), table.columns)
     return table
 
 
@@ -115,10 +111,22 @@ def build_panel(spark: SparkSession, folder: str) -> DataFrame:
     built = panel_ops.build_panel(weather, panel_ops.pivot_tourism(staged_demand))
     path = f"{new_job_dir(spark, 'build_panel')}/mart_weather_tourism"
     table = sinks.materialize(built, "mart_weather_tourism", kind="table", path=path, partition_by=("year",))
-    common.remember(spark, folder, "panel", path, schemas.PANEL_COLUMNS)
+    common.remember(spark, folder, "panel", versions.current_folder(spark, path), schemas.PANEL_COLUMNS)
     return table
 
 
+def publish_panel(spark: SparkSession, folder: str, name: str = "published_panel", place: str | None = None) -> DataFrame:
+    """Publishes the panel as the lasting table ``name`` and returns it as another session finds it.
+
+    Each run replaces all rows, which are kept in ``place``, by default beside the catalog's own
+    tables. Until the new rows are complete, and if a run fails, ``name`` gives the former ones.
+    """
+    database = spark.catalog.getDatabase(spark.catalog.currentDatabase()).locationUri
+    sinks.materialize(common.panel(spark, folder), name, kind="table", path=place or f"{database}/{name}_versions",
+                      partition_by=("year",))
+    return spark.newSession().table(name)
+
+
 def quality_checks(spark: SparkSession, folder: str) -> DataFrame:
     """The fourteen declared checks of the staged tables and the panel."""
     return quality.run_checks({"stage_climate": common.staged_climate(spark, folder),

@@ -15,7 +15,7 @@ from panelspark.operators import panel as panel_ops
 from panelspark.operators import staging
 from panelspark.plans import common
 from panelspark.plans.pipeline import run_ingest_climate, run_ingest_tourism
-from panelspark.sources import sinks
+from panelspark.sources import sinks, versions
 from panelspark.workspace import checkpoint_root
 
 WEATHER, DEMAND, PANEL = "raw_aemet_climate", "raw_ine_tourism", "mart_weather_tourism"
@@ -28,8 +28,8 @@ def lasting_tables(spark: SparkSession, folder: str) -> str:
     return f"{checkpoint_root(spark)}/panelspark/tables-{name}"
 
 
-def _complete(spark: SparkSession, table: str) -> bool:
-    """Whether a write of ``table`` has ever finished."""
+def _started(spark: SparkSession, table: str) -> bool:
+    """Whether rows have ever been appended to ``table``."""
     marker = spark._jvm.org.apache.hadoop.fs.Path(f"{table}/_SUCCESS")
     return marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker)
 
@@ -42,16 +42,13 @@ def refresh_tables(spark: SparkSession, folder: str, tables: str) -> dict[str, i
     are appended to the table ``load_report`` too.
     """
     demand = f"{tables}/{DEMAND}"
-    if not _complete(spark, demand):
+    if not _started(spark, demand):
         loads = common.tourism_loads(spark, folder)
         loads.select([loads[f.name].cast(f.dataType) for f in schemas.RAW_TOURISM]).write.mode("overwrite").parquet(demand)
     mapping = common.mapping(spark, folder)
     _, climate = run_ingest_climate(spark, common.climate_files(spark, folder), f"{tables}/{WEATHER}")
     _, tourism = run_ingest_tourism(spark, common.tourism_series(spark, folder), mapping, demand)
-    if _complete(spark, f"{tables}/{WEATHER}"):
-        raw = spark.read.schema(schemas.RAW_CLIMATE).parquet(f"{tables}/{WEATHER}")
-    else:
-        raw = spark.createDataFrame([], schemas.RAW_CLIMATE)
+    raw = versions.read_table(spark, f"{tables}/{WEATHER}", schemas.RAW_CLIMATE)
     weather = panel_ops.impute_temperatures(panel_ops.mapped_weather(staging.stage_climate(raw), mapping))
     loaded = spark.read.schema(schemas.RAW_TOURISM).parquet(demand)
     built = panel_ops.build_panel(weather, panel_ops.pivot_tourism(staging.stage_tourism(loaded)))
@@ -68,7 +65,7 @@ def refresh_tables(spark: SparkSession, folder: str, tables: str) -> dict[str, i
 
 def read_panel(spark: SparkSession, tables: str) -> DataFrame:
     """The panel table as the last run left it."""
-    return spark.read.schema(schemas.PANEL).parquet(f"{tables}/{PANEL}").select(*schemas.PANEL_COLUMNS)
+    return versions.read_table(spark, f"{tables}/{PANEL}", schemas.PANEL)
 
 
 def refresh_all_tables(spark: SparkSession, folder: str, tables: str | None = None) -> DataFrame:

@@ -11,48 +11,34 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from panelspark.sources import versions
+
 
 @dataclass
 class WriteResult:
-    """Rows a write produced and whether it ran at all (empty input skips it)."""
+    """Rows a write produced and whether it changed the table."""
 
     rows: int
     written: bool
 
 
-def _observed_write(df: DataFrame, write) -> WriteResult:
-    obs = Observation()
-    observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
-    if df.isEmpty():
-        return WriteResult(0, False)
-    write(observed)
-    return WriteResult(int(obs.get["rows"]), True)
-
-
-def append_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> WriteResult:
+def append_table(df: DataFrame, path: str) -> WriteResult:
     """Appends ``df`` to the Parquet table at ``path``, creating it if absent.
 
-    Earlier contents are never truncated. Empty input writes nothing.
+    Earlier contents are never truncated. Empty input adds nothing.
     """
-    def write(d: DataFrame) -> None:
-        w = d.write.mode("append")
-        if partition_by:
-            w = w.partitionBy(*partition_by)
-        w.parquet(path)
-    return _observed_write(df, write)
+    seen = Observation()
+    df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("append").parquet(path)
+    return WriteResult(seen.get["rows"], seen.get["rows"] > 0)
 
 
-def refresh_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> WriteResult:
-    """Replaces the Parquet table at ``path`` with ``df`` in one write.
+def refresh_table(df: DataFrame, path: str) -> WriteResult:
+    """Replaces the table at ``path`` (see :mod:`panelspark.sources.versions`) with ``df``.
 
-    Empty input writes nothing and leaves the previous contents as they are.
+    The old rows stay readable until all new ones are there. Empty input leaves them as they are.
     """
-    def write(d: DataFrame) -> None:
-        w = d.write.mode("overwrite")
-        if partition_by:
-            w = w.partitionBy(*partition_by)
-        w.parquet(path)
-    return _observed_write(df, write)
+    rows = versions.replace_table(df, path, keep_if_empty=True)
+    return WriteResult(rows, rows > 0)
 
 
 def export_parquet(df: DataFrame, path: str) -> WriteResult:
@@ -66,10 +52,11 @@ def materialize(df: DataFrame, name: str, kind: str = "view", path: str | None =
                 partition_by: tuple[str, ...] = ()) -> DataFrame:
     """Publishes a stage under ``name`` for later stages and returns it as they will see it.
 
-    ``kind='view'`` registers a temporary view (no data moves). ``kind='table'`` writes the
-    rows to ``path``, replacing the old table, laid out by ``partition_by`` so filters on
-    those columns prune files, and registers the table (columns in their original order)
-    under ``name``.
+    ``kind='view'`` registers a view of this session (no data moves). ``kind='table'`` stores
+    the rows as the table at ``path``, laid out by ``partition_by`` so filters on those columns
+    prune files, and then names them in the catalog, where every session finds them. Who reads
+    ``name`` sees all old rows or all new ones. The name is a lasting view of the table's current
+    folder: sessions look views up anew each time, while they remember where a table was.
     """
     spark = df.sparkSession
     if kind == "view":
@@ -77,12 +64,17 @@ def materialize(df: DataFrame, name: str, kind: str = "view", path: str | None =
         return spark.table(name)
     if kind != "table" or path is None:
         raise ValueError("a table needs kind='table' and a path")
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    spark.read.parquet(path).select(*df.columns).createOrReplaceTempView(name)
-    return spark.table(name)
+    versions.replace_table(df, path, partition_by)
+    columns = ", ".join(f"CAST({quoted(f.name)} AS {f.dataType.simpleString()}) AS {quoted(f.name)}" for f in df.schema)
+    names = ".".join(quoted(part) for part in name.split("."))
+    spark.sql(f"CREATE OR REPLACE VIEW {names} AS SELECT {columns} FROM "
+              f"parquet.{quoted(versions.current_folder(spark, path))}")
+    return spark.table(names)
+
+
+def quoted(name: str) -> str:
+    """``name`` as an identifier in SQL."""
+    return "`" + name.replace("`", "``") + "`"
 
 
 def read_parquet(spark: SparkSession, path: str) -> DataFrame:

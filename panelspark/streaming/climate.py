@@ -1,6 +1,7 @@
 """Weather files ingested continuously as they land, each file exactly once.
 
-The source is a folder of landed JSON files read whole, oldest first. Every micro-batch
+The source is a folder of landed JSON files read whole, oldest first, or a table to which
+landed files are appended as rows. Every micro-batch
 writes its valid records under ``rows/batch_id=<n>`` and its unparsable files under
 ``rejected/batch_id=<n>``, replacing any earlier attempt of the same batch, so a batch
 replayed after a failure produces the same output once.
@@ -16,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from panelspark import schemas
 from panelspark.sources import landed
+from panelspark.streaming.batches import start_batches
 
 
 def landed_stream(spark: SparkSession, landing_dir: str, relative_to: str | None = None,
@@ -36,6 +38,13 @@ def landed_stream(spark: SparkSession, landing_dir: str, relative_to: str | None
                         F.col("_metadata.file_size").alias("length"), F.col("value").alias("content"))
 
 
+def landed_table_stream(spark: SparkSession, table_dir: str, max_files_per_trigger: int = 16) -> DataFrame:
+    """Landed files as a stream from a Parquet table ``(path, modified, length, content)`` that
+    every download appends to."""
+    return (spark.readStream.schema(schemas.LANDED_FILE)
+            .option("maxFilesPerTrigger", max_files_per_trigger).parquet(table_dir))
+
+
 def write_landed_batch(files: DataFrame, batch_id: int, target: str) -> None:
     """Parses one micro-batch of landed files into the raw table and the reject list."""
     files.persist()
@@ -47,15 +56,9 @@ def write_landed_batch(files: DataFrame, batch_id: int, target: str) -> None:
         files.unpersist()
 
 
-def start_climate_ingest(spark: SparkSession, landing_dir: str, target: str, checkpoint: str,
-                         relative_to: str | None = None, max_files_per_trigger: int = 1000,
-                         available_now: bool = True) -> StreamingQuery:
-    """Starts the continuous ingestion; ``available_now`` processes what has landed and stops."""
-    stream = landed_stream(spark, landing_dir, relative_to, max_files_per_trigger)
-    writer = (stream.writeStream.foreachBatch(lambda df, bid: write_landed_batch(df, bid, target))
-              .option("checkpointLocation", checkpoint))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+def start_climate_ingest(files: DataFrame, target: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Starts ingesting a stream of landed files; ``available_now`` processes what has landed and stops."""
+    return start_batches(files, lambda batch, number: write_landed_batch(batch, number, target), checkpoint, available_now)
 
 
 def ingested_rows(spark: SparkSession, target: str) -> DataFrame:

@@ -1,32 +1,36 @@
 """The panel kept current while weather files and demand loads keep arriving.
 
-Two streams feed two curated tables: landed weather files replace their station-years
-in the staged weather table, demand loads merge into the curated demand table. After
-each batch the panel rows of the provinces it touched are rebuilt from both tables, so
-imputation sees values of later years as they arrive and demand maxima rise with later
-loads. The panel is partitioned by a hash bucket of the province, and a rebuild replaces
-only the buckets of touched provinces (imputation needs every year of a province).
-Merges and rebuilds from the two streams are serialised by one lock in the driver.
+Provinces are dealt into buckets by a hash of their names. Three tables are kept, all divided by
+bucket: mapped weather, the largest demand value of each month, and the panel. A batch reads and
+replaces only the buckets of provinces it touches, in its own table and then in the panel, whose
+rows follow from the other two. So imputation sees values of later years as they arrive, and demand
+maxima rise with later loads. One lock in the driver keeps the two streams from merging at once.
 """
 
 from __future__ import annotations
 
 import threading
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from panelspark import schemas
+from panelspark.operators import panel as panel_ops
+from panelspark.operators import staging, upsert
 from panelspark.plans import common
-from panelspark.plans.incremental import (curated_demand, merge_staged_weather, panel_from_curated,
-                                          staged_weather, staged_with_landing)
-from panelspark.sources.partitioned import ensure_table, read_table, replace_partitions
-from panelspark.streaming.climate import landed_stream
-from panelspark.streaming.tourism import start_tourism_curation
+from panelspark.plans.incremental import STAGED_STORED, staged_with_landing
+from panelspark.sources.versions import read_parts, replace_parts
+from panelspark.streaming.batches import start_batches
+from panelspark.streaming.tourism import tourism_stream
 
-PANEL_STORED = T.StructType(schemas.PANEL.fields + [T.StructField("bucket", T.IntegerType())])
+BUCKET = T.StructField("bucket", T.IntegerType())
+WEATHER = T.StructType([*STAGED_STORED.fields, *schemas.PANEL.fields[:2], BUCKET])  # with province and region
+DEMAND = T.StructType([T.StructField("province_name", T.StringType()), T.StructField("metric", T.StringType()),
+                       T.StructField("year", T.IntegerType()), T.StructField("month", T.IntegerType()),
+                       T.StructField("value", schemas.MEASURE_DECIMAL), BUCKET])
+PANEL = T.StructType([*schemas.PANEL.fields, BUCKET])
 
 
 class PanelRefresh:
@@ -37,50 +41,50 @@ class PanelRefresh:
         self.root = root.rstrip("/")
         self.mapping = mapping
         self.buckets = buckets
-        self.weather_path = f"{self.root}/staged_climate"
-        self.demand_path = f"{self.root}/curated_tourism"
-        self.panel_path = f"{self.root}/panel"
         self.lock = threading.Lock()
-        ensure_table(spark, self.panel_path, PANEL_STORED, ["bucket"])
-
-    def _bucket(self, name: Column) -> Column:
-        return F.pmod(F.xxhash64(name), F.lit(self.buckets)).cast("int")
-
-    def rebuild(self, provinces: DataFrame) -> None:
-        """Rebuilds the panel buckets holding ``provinces`` from the current tables."""
-        touched = provinces.select(self._bucket(F.col("province_name")).alias("bucket")).distinct()
-        weather = staged_weather(self.spark, self.weather_path)
-        demand = curated_demand(self.spark, self.demand_path)
-        in_touched = self.mapping.withColumn("bucket", self._bucket(F.col("province_name"))) \
-            .join(touched, "bucket", "left_semi").drop("bucket")
-        demand = demand.withColumn("bucket", self._bucket(F.col("province_name"))) \
-            .join(touched, "bucket", "left_semi").drop("bucket")
-        rows = panel_from_curated(weather, demand, in_touched)
-        replace_partitions(rows.withColumn("bucket", self._bucket(F.col("province_name"))),
-                           self.panel_path, ["bucket"])
-
-    def start_weather(self, landing_dir: str, checkpoint: str, relative_to: str | None = None,
-                      max_files_per_trigger: int = 1000, available_now: bool = True) -> StreamingQuery:
-        stream = landed_stream(self.spark, landing_dir, relative_to, max_files_per_trigger)
-
-        def merge(batch: DataFrame, batch_id: int) -> None:
-            rows = staged_with_landing(batch, common.run_timestamp()).persist()   # parse the files once
-            try:
-                with self.lock:
-                    merge_staged_weather(self.spark, self.weather_path, rows)
-                    stations = rows.select("station_id").distinct()
-                    self.rebuild(stations.join(self.mapping, "station_id").select("province_name"))
-            finally:
-                rows.unpersist()
-
-        writer = stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
-        writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-        return writer.start()
+
+    def _table(self, name: str, schema: T.StructType, buckets: list[int] | None = None) -> DataFrame:
+        return read_parts(self.spark, f"{self.root}/{name}", "bucket", schema, buckets)
+
+    def _bucketed(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("bucket", F.pmod(F.xxhash64("province_name"), F.lit(self.buckets)).cast("int"))
+
+    def _merge(self, rows: DataFrame, name: str, schema: T.StructType, merge) -> None:
+        """Merges ``rows`` into a table and rebuilds the panel for the buckets they are in."""
+        rows = self._bucketed(rows).select(*schema.fieldNames()).persist()
+        try:
+            with self.lock:
+                touched = [r[0] for r in rows.select("bucket").distinct().collect()]  # at most all buckets
+                replace_parts(merge(self._table(name, schema, touched), rows), f"{self.root}/{name}", "bucket")
+                weather = panel_ops.impute_temperatures(self._table("weather", WEATHER, touched))
+                demand = panel_ops.pivot_tourism(self._table("demand", DEMAND, touched))
+                replace_parts(self._bucketed(panel_ops.build_panel(weather, demand)), f"{self.root}/panel", "bucket")
+        finally:
+            rows.unpersist()
+
+    def merge_weather(self, files: DataFrame) -> None:
+        """Brings in landed weather files."""
+        staged = staged_with_landing(files, common.run_timestamp())
+        self._merge(panel_ops.mapped_weather(staged, self.mapping), "weather", WEATHER, upsert.merge_station_years)
+
+    def merge_demand(self, loads: DataFrame) -> None:
+        """Brings in raw demand rows."""
+        def largest(current: DataFrame, rows: DataFrame) -> DataFrame:
+            keys = [c for c in DEMAND.fieldNames() if c != "value"]
+            return current.unionByName(rows).groupBy(*keys).agg(F.max("value").alias("value"))
+
+        self._merge(staging.stage_tourism(loads), "demand", DEMAND, largest)
+
+    def start_weather(self, files: DataFrame, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+        """Starts bringing in a stream of landed files."""
+        return start_batches(files, lambda batch, _: self.merge_weather(batch), checkpoint, available_now)
 
     def start_demand(self, source_dir: str, checkpoint: str, max_files_per_trigger: int = 16,
                      available_now: bool = True) -> StreamingQuery:
-        return start_tourism_curation(self.spark, source_dir, self.demand_path, checkpoint,
-                                      max_files_per_trigger, available_now, on_merge=self.rebuild, lock=self.lock)
+        """Starts bringing in raw demand files as they arrive in ``source_dir``."""
+        return start_batches(tourism_stream(self.spark, source_dir, max_files_per_trigger),
+                             lambda batch, _: self.merge_demand(batch), checkpoint, available_now)
 
     def current(self) -> DataFrame:
-        return read_table(self.spark, self.panel_path, PANEL_STORED).select(*schemas.PANEL.fieldNames())
+        """The panel as it is now."""
+        return self._table("panel", PANEL).select(*schemas.PANEL.fieldNames())

@@ -8,37 +8,31 @@ dropped for lateness.
 
 from __future__ import annotations
 
-from contextlib import AbstractContextManager, nullcontext
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from panelspark import schemas
 from panelspark.operators import staging
-from panelspark.plans.incremental import curated_demand, merge_tourism_loads
+from panelspark.plans.incremental import compact_demand, merge_tourism_loads
+from panelspark.streaming.batches import start_batches
+
+
+def tourism_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int = 16) -> DataFrame:
+    """Raw demand rows as their files arrive in ``source_dir``."""
+    return (spark.readStream.schema(schemas.RAW_TOURISM)
+            .option("maxFilesPerTrigger", max_files_per_trigger).parquet(source_dir))
 
 
 def start_tourism_curation(spark: SparkSession, source_dir: str, path: str, checkpoint: str,
                            max_files_per_trigger: int = 16, available_now: bool = True,
-                           on_merge=None, lock: AbstractContextManager | None = None) -> StreamingQuery:
+                           compact_every: int = 16) -> StreamingQuery:
     """Starts merging raw demand files from ``source_dir`` into the curated table at ``path``.
 
-    ``on_merge`` is called with the provinces each batch touched. ``lock`` is held from the
-    start of a merge until ``on_merge`` is through.
+    Every ``compact_every`` batches, what was merged since is folded into the curated rows.
     """
-    stream = (spark.readStream.schema(schemas.RAW_TOURISM)
-              .option("maxFilesPerTrigger", max_files_per_trigger).parquet(source_dir))
-
     def merge(batch: DataFrame, batch_id: int) -> None:
-        with lock or nullcontext():
-            provinces = merge_tourism_loads(spark, path, staging.stage_tourism(batch))
-            if on_merge is not None:
-                on_merge(provinces)
-
-    writer = stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
-
+        merge_tourism_loads(spark, path, staging.stage_tourism(batch))
+        if (batch_id + 1) % compact_every == 0:
+            compact_demand(spark, path)
 
-def curated(spark: SparkSession, path: str) -> DataFrame:
-    return curated_demand(spark, path)
+    return start_batches(tourism_stream(spark, source_dir, max_files_per_trigger), merge, checkpoint, available_now)

@@ -1,45 +1,60 @@
 import datetime as dt
-import os
-import re
 from pathlib import Path
 
+import pytest
 from pyspark.sql import functions as F
 
 from panelspark import schemas
 from panelspark.operators import panel as P
 from panelspark.operators import staging, upsert
-from panelspark.plans import incremental
-from panelspark.plans.incremental import (curated_demand, merge_climate_files, merge_tourism_loads,
-                                          panel_from_curated, resumable_climate_ingest, staged_weather)
-from panelspark.sources import landed, sinks
+from panelspark.plans.incremental import (compact_demand, curated_demand, merge_climate_files, merge_tourism_loads,
+                                          resumable_climate_ingest, staged_weather)
+from panelspark.sources import landed, sinks, versions
 from panelspark.streaming import climate as climate_stream
 from panelspark.streaming import tourism as tourism_stream
+from panelspark.streaming.panel import PanelRefresh
 from panelspark.workspace import new_job_dir
 from tests import fixtures
 from tests.test_landed import GOOD, TRUNCATED
 
 
 def by_key(df):
-    if "loads" not in df.columns:
-        df = upsert.curated_view(df)
     return sorted(tuple(r) for r in df.select(*upsert.CURATED_KEYS, "value", "first_loaded", "last_loaded",
                                                "loads").collect())
 
 
-def test_tourism_merge_is_order_free_and_idempotent(spark):
+def curated_directly(staged):
+    """Curated rows in one aggregation over all loads."""
+    return staged.groupBy(*upsert.CURATED_KEYS).agg(
+        F.max("value").alias("value"), F.min("extracted_at").alias("first_loaded"),
+        F.max("extracted_at").alias("last_loaded"), F.count_distinct("extracted_at").alias("loads"))
+
+
+@pytest.mark.parametrize("compact_after", [(), (1,), (0, 2, 4)])
+def test_tourism_merge_is_order_free_and_idempotent(spark, compact_after):
     staged = staging.stage_tourism(fixtures.raw_tourism(spark))
-    expected = by_key(upsert.summarize_loads(staged))
     loads = [staged.where(F.col("extracted_at") == t) for t in (fixtures.LOAD_2, fixtures.LOAD_1)]
+    part = staged.where("month = 1 and year = 2019")
     path = new_job_dir(spark, "t")
-    for batch in loads + loads:                    # newer load first, then both again
+    for i, batch in enumerate([part, *loads, *loads, part]):     # newer load first, then both again
         merge_tourism_loads(spark, path, batch)
-    merge_tourism_loads(spark, path, staged.where("month = 1 and year = 2019"))   # part of a load again
-    assert by_key(curated_demand(spark, path)) == expected
+        if i in compact_after:
+            compact_demand(spark, path)
+    assert by_key(curated_demand(spark, path)) == by_key(curated_directly(staged))
     pivot = {(r["province_name"], r["year"], r["month"]): r["tourists"] for r in P.pivot_tourism(staged).collect()}
     for r in curated_demand(spark, path).where("metric = 'viajeros'").collect():
         assert pivot[(r["province_name"], r["year"], r["month"])] == r["value"]
 
 
+def test_a_merge_writes_no_more_than_its_load(spark):
+    staged = staging.stage_tourism(fixtures.raw_tourism(spark))
+    path = new_job_dir(spark, "t")
+    merge_tourism_loads(spark, path, staged.where(F.col("extracted_at") == fixtures.LOAD_1))
+    before = spark.read.parquet(f"{path}/figures").count()
+    merge_tourism_loads(spark, path, staged.where(F.col("extracted_at") == fixtures.LOAD_2))
+    assert spark.read.parquet(f"{path}/figures").count() == before + 1
+
+
 def landed_files(spark, items):
     return spark.createDataFrame(items, "path string, modified timestamp, length bigint, content string")
 
@@ -95,14 +110,16 @@ def test_resuming_after_a_stop_before_the_log_entry(spark):
         assert sorted(map(str, again.collect())) == expected
 
 
-def test_weather_merge_reads_only_the_years_of_its_batch(spark, monkeypatch):
+def test_weather_merge_replaces_only_the_years_of_its_batch(spark):
     path = new_job_dir(spark, "pruned")
     merge_climate_files(spark, path, files_of_many_days(spark))
-    plans = []
-    monkeypatch.setattr(incremental, "replace_partitions", lambda df, *_: plans.append(
-        df._jdf.queryExecution().executedPlan().toString()))
-    merge_climate_files(spark, path, files_of_many_days(spark))
-    assert re.search(r"PartitionFilters: \[[^\]]*year#\d+ (IN|=|INSET)", plans[0])
+    text = GOOD.replace("2019", "2021")
+    merge_climate_files(spark, path, landed_files(spark, [("climate_0001_2021.json", dt.datetime(2025, 3, 1), len(text), text)]))
+    old, new = (set(staged_weather(spark, path, [year]).inputFiles()) for year in (2019, 2021))
+    assert old and new and all("year=2021" in f for f in new) and all("year=2019" in f for f in old)
+    versions_of = [{f.split("version=")[1].split("/")[0] for f in files} for files in (old, new)]
+    assert versions_of[0] != versions_of[1]  # the second merge left the first one's year alone
+    assert staged_weather(spark, path, [1999]).isEmpty()
 
 
 def test_sinks_append_refresh_export_and_skip_empty(spark):
@@ -113,10 +130,12 @@ def test_sinks_append_refresh_export_and_skip_empty(spark):
     assert spark.read.parquet(f"{job}/a").count() == 22
     empty = df.limit(0)
     assert not sinks.append_table(empty, f"{job}/a").written
-    assert sinks.refresh_table(df.limit(3), f"{job}/a").rows == 3
-    assert spark.read.parquet(f"{job}/a").count() == 3
-    assert not sinks.refresh_table(empty, f"{job}/a").written
-    assert spark.read.parquet(f"{job}/a").count() == 3
+    assert spark.read.parquet(f"{job}/a").count() == 22
+    for rows in (5, 3):
+        assert sinks.refresh_table(df.limit(rows), f"{job}/b").rows == rows
+        assert versions.read_table(spark, f"{job}/b", schemas.RAW_TOURISM).count() == rows
+    assert not sinks.refresh_table(empty, f"{job}/b").written
+    assert versions.read_table(spark, f"{job}/b", schemas.RAW_TOURISM).count() == 3
     panel = fixtures.panel(spark)
     sinks.export_parquet(panel, f"{job}/snap")
     sinks.export_parquet(panel, f"{job}/snap")
@@ -133,9 +152,8 @@ def test_streams_match_batch_results(spark, tmp_path):
     for wave in (items[:4], items[4:]):
         for name, content in wave:
             (landing / name).write_text(content, encoding="utf-8")
-        climate_stream.start_climate_ingest(spark, str(landing), f"{job}/raw", f"{job}/ck",
-                                            relative_to="file:" + str(tmp_path), max_files_per_trigger=2
-                                            ).awaitTermination()
+        files = climate_stream.landed_stream(spark, str(landing), "file:" + str(tmp_path), max_files_per_trigger=2)
+        climate_stream.start_climate_ingest(files, f"{job}/raw", f"{job}/ck").awaitTermination()
     got = climate_stream.ingested_rows(spark, f"{job}/raw")
     assert got.count() == 12 and got.select("source_file").distinct().count() == 6
     assert got.where(F.col("source_file").startswith("landing/climate/")).count() == 12
@@ -146,13 +164,27 @@ def test_streams_match_batch_results(spark, tmp_path):
     raw = fixtures.raw_tourism(spark)
     for at in (fixtures.LOAD_2, fixtures.LOAD_1):      # the older load arrives last
         raw.where(F.col("extracted_at") == at).coalesce(1).write.mode("append").parquet(source)
-        tourism_stream.start_tourism_curation(spark, source, f"{job}/curated", f"{job}/ck2").awaitTermination()
-    assert by_key(tourism_stream.curated(spark, f"{job}/curated")) == by_key(upsert.summarize_loads(staged))
-
-
-def test_panel_from_curated_tables_equals_panel(spark):
-    staged_weather = staging.stage_climate(fixtures.raw_climate(spark))
-    curated = upsert.summarize_loads(staging.stage_tourism(fixtures.raw_tourism(spark)))
-    rebuilt = panel_from_curated(staged_weather, curated, fixtures.mapping(spark))
-    assert sorted(map(tuple, rebuilt.collect())) == sorted(map(tuple, fixtures.panel(spark).collect()))
-    assert os.environ.get("TEST_DATA_DIR") is not None and schemas.PANEL_COLUMNS == rebuilt.columns
+        tourism_stream.start_tourism_curation(spark, source, f"{job}/curated", f"{job}/ck2", compact_every=1
+                                              ).awaitTermination()
+    assert by_key(curated_demand(spark, f"{job}/curated")) == by_key(curated_directly(staged))
+
+
+def test_refreshed_panel_equals_one_built_at_once(spark):
+    """Made-up arrivals: a station's years and the loads come in turns, the newest first."""
+    def file(station, year, temperature, day):
+        text = f'[{{"indicativo": "{station}", "fecha": "{year}-1", "tm_mes": {temperature}}}]'
+        return (f"climate_{station}_{year}.json", dt.datetime(2025, 1, day), len(text), text)
+
+    arrivals = [[file("0076", 2021, '"14.0"', 3), file("ZZZZ", 2019, '"1.0"', 3)], [file("0076", 2020, "null", 2)],
+                [file("0076", 2019, '"10.0"', 1), file("3000A", 2019, '"16.0"', 1)]]
+    loads = fixtures.raw_tourism(spark)
+    refresh = PanelRefresh(spark, new_job_dir(spark, "refresh"), fixtures.mapping(spark), buckets=3)
+    assert refresh.current().isEmpty()
+    for files, at in zip(arrivals, (fixtures.LOAD_2, fixtures.LOAD_1, fixtures.LOAD_2)):
+        refresh.merge_weather(landed_files(spark, files))
+        refresh.merge_demand(loads.where(F.col("extracted_at") == at))
+    rows = landed.climate_records(landed_files(spark, sum(arrivals, [])), F.lit("2025-01-01 00:00:00"))
+    weather = P.impute_temperatures(P.mapped_weather(staging.stage_climate(rows), fixtures.mapping(spark)))
+    built = P.build_panel(weather, P.pivot_tourism(staging.stage_tourism(loads)))
+    assert sorted(map(str, refresh.current().collect())) == sorted(map(str, built.collect()))
+    assert {str(r["avg_temp"]) for r in refresh.current().where("year = 2020").collect()} == {"12.00000000"}

@@ -84,7 +84,7 @@ def test_series_laws(spark, folder):
 
 def test_upserts_equal_batch_results(spark, folder):
     curated = incremental.tourism_upsert(spark, folder)
-    expected = upsert.curated_view(upsert.summarize_loads(common.staged_tourism(spark, folder)))
+    expected = upsert.combined(upsert.load_figures(common.staged_tourism(spark, folder)))
     assert curated.exceptAll(expected).count() == 0 and expected.exceptAll(curated).count() == 0
     staged = incremental.climate_upsert(spark, folder).drop("landed_at")
     batch = common.staged_climate(spark, folder).drop("extracted_at")

@@ -46,3 +46,10 @@ def test_correlation_shuffles_once_after_the_panel(spark, data_dir):
     corr = analysis.correlation_summary(spark, folder(data_dir))
     text = plan_text(corr)
     assert text.count("Arguments: hashpartitioning") == 1
+
+
+def test_the_panel_scans_weather_once(spark, data_dir):
+    f = folder(data_dir)
+    common.raw_climate(spark, f)  # stored on first use
+    reads = [line for line in plan_text(common.panel_plan(spark, f)).splitlines() if "ReadSchema" in line and "tm_mes" in line]
+    assert len(reads) == 1

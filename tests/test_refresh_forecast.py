@@ -6,11 +6,13 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from panelspark import schemas
 from panelspark.operators import forecast, insights, staging
 from panelspark.operators import loads as load_ops
 from panelspark.operators.decomposition import stl_decompose
 from panelspark.operators.stl import StlSettings
 from panelspark.plans import common, pipeline, refresh, series
+from panelspark.sources import versions
 
 
 def same_rows(a, b):
@@ -28,7 +30,8 @@ def test_runs_over_lasting_tables(spark, data_dir, tmp_path, name):
     assert second == first
     assert sorted(map(str, refresh.read_panel(spark, tables).collect())) == sorted(map(str, panel))
     assert spark.read.parquet(f"{tables}/{refresh.DEMAND}").count() == demand + first["demand loaded"]
-    assert spark.read.parquet(f"{tables}/{refresh.WEATHER}").count() == first["weather loaded"]
+    weather = versions.read_table(spark, f"{tables}/{refresh.WEATHER}", schemas.RAW_CLIMATE)
+    assert weather.count() == first["weather loaded"]
     assert spark.read.parquet(f"{tables}/{refresh.REPORT}").count() == 2 * len(first)
     built, now = common.panel(spark, folder), refresh.read_panel(spark, tables)
     changing = ("tourists", "overnight_stays", "avg_stay_days")
