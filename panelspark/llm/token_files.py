@@ -11,7 +11,7 @@ each block a checksum.
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -94,7 +94,12 @@ class BlockCoder:
         return ids.reshape(-1)[:length]
 
 
-def _tokenized_blocks(docs: DataFrame, vocabulary: str) -> DataFrame:
+def id_type(vocabulary: str) -> str:
+    """The smallest type that holds every id of a vocabulary file."""
+    return "<u2" if text_encoder(vocabulary).tokenizer.get_vocab_size() <= 1 << 16 else "<u4"
+
+
+def _tokenized_blocks(docs: DataFrame, vocabulary: str, kind: str) -> DataFrame:
     """Ids of the documents in ascending ``doc_id`` order, whole documents to a block."""
     def tokenize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder, part = text_encoder(vocabulary), TaskContext.get().partitionId()
@@ -107,7 +112,7 @@ def _tokenized_blocks(docs: DataFrame, vocabulary: str) -> DataFrame:
         for batch in batches:
             for doc_id, found in zip(batch["doc_id"].astype("Int64"), encoder.encode(batch["text"].tolist())):
                 doc_ids.append(None if doc_id is pd.NA else int(doc_id))
-                ids.append(np.append(found, np.uint32(END_ID)).astype("<u4"))
+                ids.append(np.append(found, np.uint32(END_ID)).astype(kind))
                 held += len(ids[-1])
                 if held >= BLOCK_IDS:
                     yield block()
@@ -120,32 +125,33 @@ def _tokenized_blocks(docs: DataFrame, vocabulary: str) -> DataFrame:
         tokenize, "part int, first long, doc_ids array<long>, lengths array<int>, ids binary")
 
 
-def _count_ids(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    counts = np.zeros(0, dtype=np.int64)
-    for batch in batches:
-        for ids in batch["ids"]:
-            found = np.bincount(np.frombuffer(ids, dtype="<u4"), minlength=len(counts))
-            found[:len(counts)] += counts
-            counts = found
-    present = np.flatnonzero(counts)
-    yield pd.DataFrame({"id": present, "times": counts[present]})
-
-
 def write_token_files(docs: DataFrame, vocabulary: str, folder: str) -> None:
     """Writes the ids of all documents, each closed by its end id, as a token folder.
 
     A null text counts as empty; rows without ``doc_id`` come first; repeated rows are all
     written.
     """
-    blocks = saved(_tokenized_blocks(docs, vocabulary), "token-ids")
-    counted = blocks.select("ids").mapInPandas(_count_ids, "id long, times long")
+    kind = id_type(vocabulary)
+    blocks = saved(_tokenized_blocks(docs, vocabulary, kind), "token-ids")
+
+    def count_ids(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counts = np.zeros(0, dtype=np.int64)
+        for batch in batches:
+            for ids in batch["ids"]:
+                found = np.bincount(np.frombuffer(ids, dtype=kind), minlength=len(counts))
+                found[:len(counts)] += counts
+                counts = found
+        present = np.flatnonzero(counts)
+        yield pd.DataFrame({"id": present, "times": counts[present]})
+
+    counted = blocks.select("ids").mapInPandas(count_ids, "id long, times long")
     counts = {r[0]: r[1] for r in counted.groupBy("id").agg(F.sum("times")).collect()}  # at most the vocabulary
     shares = scaled_frequencies(np.array([counts.get(i, 0) for i in range(max(counts, default=0) + 1)]))
 
     def code(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         coder = BlockCoder(shares)
         for batch in batches:
-            coded = [coder.encode(np.frombuffer(ids, dtype="<u4")) for ids in batch.pop("ids")]
+            coded = [coder.encode(np.frombuffer(ids, dtype=kind)) for ids in batch.pop("ids")]
             for i, name in enumerate(("states", "positions", "words")):
                 batch[name] = [c[i] for c in coded]
             batch["checksum"] = [zlib.crc32(b"".join(c)) for c in coded]
@@ -158,9 +164,14 @@ def write_token_files(docs: DataFrame, vocabulary: str, folder: str) -> None:
         .write.parquet(f"{folder}/frequencies")
 
 
-def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
+def read_token_files(spark: SparkSession, folder: str, finish: Callable[[pd.DataFrame], pd.DataFrame] | None = None,
+                     columns: str = "doc_id long, start long, ids binary") -> DataFrame:
     """``doc_id``, ``start`` (ids of all documents before it) and ``ids`` (little-endian unsigned
-    32-bit integers) of each document of a token folder; a damaged block is an error."""
+    32-bit integers) of each document of a token folder; a damaged block is an error.
+
+    ``finish`` may turn these rows, a block at a time, into others with the given ``columns``,
+    where they are read.
+    """
     table = spark.read.parquet(f"{folder}/frequencies").orderBy("id").collect()  # at most 2**18 rows
     shares = np.array([r["share"] for r in table], dtype=np.uint64)
     blocks = spark.read.parquet(f"{folder}/blocks")
@@ -176,17 +187,21 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
                     raise ValueError(f"damaged block at id {b.first} of part {b.part}")
                 ends = np.cumsum(b.lengths)
                 ids = coder.decode(b.states, b.positions, b.words, int(ends[-1]))
-                yield pd.DataFrame({
+                found = pd.DataFrame({
                     "doc_id": pd.array(b.doc_ids, dtype="Int64"), "start": b.part_start + b.first + ends - b.lengths,
                     "ids": [i.tobytes() for i in np.split(ids, ends[:-1])]})
+                yield finish(found) if finish else found
 
-    return blocks.join(F.broadcast(starts), "part").mapInPandas(decode, "doc_id long, start long, ids binary")
+    return blocks.join(F.broadcast(starts), "part").mapInPandas(decode, columns)
 
 
 def token_file_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Writes the token files of all documents and tells what reading them back gives."""
     written = new_job_dir(spark, "token-files")
     write_token_files(read_table(spark, folder, "documents"), tokenizer_file("word_bpe_49k.json"), written)
-    return read_token_files(spark, written).select(
-        "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
-        F.crc32("ids").alias("ids_crc32"))
+
+    def digests(found: pd.DataFrame) -> pd.DataFrame:
+        ids = found.pop("ids")
+        return found.assign(n_tokens=[len(i) // 4 for i in ids], ids_crc32=[zlib.crc32(i) for i in ids])
+
+    return read_token_files(spark, written, digests, "doc_id long, start long, n_tokens long, ids_crc32 long")
