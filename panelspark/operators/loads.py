@@ -7,7 +7,7 @@ province refreshed very often costs only its own rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelspark import schemas
@@ -97,3 +97,24 @@ def download_impact(staged_loads: DataFrame, staged_download: DataFrame, weather
         *keys, "metric", "old_value", "new_value",
         F.when(F.col("old_value").isNull(), F.lit("added")).otherwise(F.lit("raised")).alias("change"),
         F.coalesce("covered", F.lit(False)).alias("in_panel"))
+
+
+def revisions_by_age(staged: DataFrame) -> DataFrame:
+    """How much demand figures of each age were still revised in later loads.
+
+    ``staged`` are staged rows with ``serie_name``; a figure is a series' value for one month. Its
+    values from earlier loads, but for zeros, are compared with the latest one. Age is counted in
+    calendar months from the figure's month to that of the load. Repeated rows count once; of two
+    values that a figure has in one load, the larger is the final one.
+    """
+    figure = ["serie_name", "metric", "year", "month"]
+    latest = F.max(F.struct("extracted_at", "value")).over(Window.partitionBy(*figure))
+    values = staged.select(*figure, "extracted_at", "value").distinct().withColumn("last", latest)
+    value, final = F.col("value").cast("double"), F.col("last.value").cast("double")
+    age = 12 * (F.year("extracted_at") - F.col("year")) + F.month("extracted_at") - F.col("month")
+    compared = values.where((F.col("extracted_at") < F.col("last.extracted_at")) & (F.col("value") != 0)).select(
+        "metric", age.cast("int").alias("age"), (100 * (final - value) / value).alias("change"),
+        (F.col("value") != F.col("last.value")).cast("int").alias("revised"))
+    return compared.groupBy("metric", "age").agg(
+        F.count(F.lit(1)).alias("compared"), F.avg("change").alias("mean_change_pct"),
+        F.avg(F.abs("change")).alias("mean_abs_change_pct"), (100 * F.avg("revised")).alias("revised_pct"))

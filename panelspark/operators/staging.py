@@ -35,9 +35,10 @@ def stage_climate(raw: DataFrame, min_year: int = FIRST_YEAR,
         F.col("extracted_at").cast(T.TimestampNTZType()).alias("extracted_at"), *carry)
 
 
-def stage_tourism(raw: DataFrame, min_year: int = FIRST_YEAR) -> DataFrame:
+def stage_tourism(raw: DataFrame, min_year: int = FIRST_YEAR, carry: tuple[str, ...] = ()) -> DataFrame:
     """Raw demand rows -> typed rows; suppressed (any non-NULL flag), missing and early
-    values are dropped. Every load and every repeated row is kept."""
+    values are dropped. Every load and every repeated row is kept. ``carry`` names raw
+    columns to keep."""
     kept = raw.where(F.col("secret").isNull() & F.col("value").isNotNull()
                      & (F.col("year").cast("int") >= min_year))
     return kept.select(
@@ -46,4 +47,4 @@ def stage_tourism(raw: DataFrame, min_year: int = FIRST_YEAR) -> DataFrame:
         F.col("year").cast("int").alias("year"),
         parse_month_code("month").alias("month"),
         F.col("value").cast(schemas.MEASURE_DECIMAL).alias("value"),
-        F.col("extracted_at").cast(T.TimestampNTZType()).alias("extracted_at"))
+        F.col("extracted_at").cast(T.TimestampNTZType()).alias("extracted_at"), *carry)

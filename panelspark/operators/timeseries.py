@@ -103,3 +103,41 @@ def busiest_quietest(profile: DataFrame, keys=SERIES_KEYS) -> DataFrame:
                       month_label(F.col("_hi.m")).alias("busiest_label"),
                       F.col("_lo.m").alias("quietest_month"), F.col("_lo.k").alias("quietest_value"),
                       month_label(F.col("_lo.m")).alias("quietest_label"))
+
+
+def recovery_after_shock(filled: DataFrame, base_year: int = 2019, shock_years: tuple[int, ...] = (2020, 2021),
+                         most_filled: int = 3) -> DataFrame:
+    """How deep yearly demand fell in the shock years, when it was back, and where it stands.
+
+    Series are compared by running totals of twelve months, up to their last month that is not
+    filled in. Only series that cover the base year and the month after it count, with at most
+    ``most_filled`` filled months in that year and a total above zero. Totals closer than a
+    billionth of the base year's are equal.
+    """
+    keys = ["province_name", "metric"]
+    series = Window.partitionBy(*keys)
+    year = Window.partitionBy(*keys).orderBy("date").rowsBetween(-11, 0)
+    in_base, in_shock = F.year("date") == base_year, F.year("date").isin(*shock_years)
+    known = (filled.withColumn("_known", F.max(F.when(~F.col("filled"), F.col("date"))).over(series))
+             .where(F.col("date") <= F.col("_known"))
+             .withColumn("_total", F.when(F.count("value").over(year) == 12, F.sum("value").over(year)))
+             .withColumn("base_total", F.max(F.when(in_base & (F.month("date") == 12), F.col("_total"))).over(series))
+             .withColumn("_filled", F.count_if(in_base & F.col("filled")).over(series))
+             .withColumn("_last", F.max("date").over(series)))
+    counted = known.where((F.col("base_total") > 0) & (F.col("_filled") <= most_filled)
+                          & (F.col("_last") > F.make_date(F.lit(base_year), F.lit(12), F.lit(1))))
+    equal = 1e-9 * F.col("base_total")
+    lowest = F.min(F.when(in_shock, F.col("_total"))).over(series)
+    low = F.min(F.when(in_shock & (F.col("_total") < F.col("_lowest") + equal), F.struct("date", "_total"))).over(series)
+    back = F.when((F.col("date") > F.col("_low.date")) & (F.col("_total") > F.col("base_total") - equal), F.col("date"))
+    found = (counted.withColumn("_lowest", lowest).withColumn("_low", low).groupBy(*keys, "base_total", "_low")
+             .agg(F.min(back).alias("_back"), F.max(F.struct("date", "_total")).alias("_now")))
+    fell = F.col("_low._total") <= F.col("base_total") - equal
+
+    def change(total: str):
+        return 100 * (F.col(total) - F.col("base_total")) / F.col("base_total")
+
+    return found.select(
+        *keys, "base_total", F.col("_low.date").alias("low_date"), change("_low._total").alias("low_pct"),
+        F.when(~fell, "no_fall").when(F.col("_back").isNotNull(), "recovered").otherwise("below").alias("outcome"),
+        F.when(fell, F.col("_back")).alias("recovered_date"), change("_now._total").alias("latest_pct"))

@@ -187,6 +187,11 @@ def revision_audit(spark: SparkSession, folder: str) -> DataFrame:
     return load_ops.revision_audit(common.staged_tourism(spark, folder))
 
 
+def revisions_by_age(spark: SparkSession, folder: str) -> DataFrame:
+    """How final a fresh demand figure is: later revisions by the age of the figure."""
+    return load_ops.revisions_by_age(staging.stage_tourism(common.tourism_loads(spark, folder), carry=("serie_name",)))
+
+
 def load_history(spark: SparkSession, folder: str) -> DataFrame:
     """One line per load of the raw demand table."""
     return load_ops.load_history(common.tourism_loads(spark, folder))

@@ -44,6 +44,11 @@ def busiest_quietest_month(spark: SparkSession, folder: str) -> DataFrame:
     return timeseries.busiest_quietest(timeseries.monthly_profile(filled_series(spark, folder)))
 
 
+def recovery_after_shock(spark: SparkSession, folder: str) -> DataFrame:
+    """When each province's demand was back at its level of 2019, and where it stands now."""
+    return timeseries.recovery_after_shock(filled_series(spark, folder))
+
+
 def stl_decomposition(spark: SparkSession, folder: str) -> DataFrame:
     """Robust STL of every decomposable demand series in one job."""
     return decomposition(spark, folder)
