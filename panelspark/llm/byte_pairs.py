@@ -57,7 +57,7 @@ def encode_documents(docs: DataFrame, ranks: str, finish: Callable[[pd.DataFrame
                 order = np.array(sorted(range(len(words)), key=words.__getitem__), dtype=np.int64)
                 words = words[order]
                 group = np.array([zlib.crc32(w.encode()) % groups for w in words], dtype=np.int64)
-                dealt.append([{"group": g, "words": "".join(words[at]), "lengths": packed_places(
+                dealt.append([{"group": g, "words": zlib.compress("".join(words[at]).encode(), 1), "lengths": packed_places(
                     np.array([len(w) for w in words[at]])), "places": packed_places(order[at])}
                     for g in np.unique(group).tolist() for at in [np.flatnonzero(group == g)]])
             yield batch.assign(words=dealt)
@@ -68,7 +68,8 @@ def encode_documents(docs: DataFrame, ranks: str, finish: Callable[[pd.DataFrame
         bpe = tiktoken.Encoding("ranks", pat_str=WORDS.pattern, mergeable_ranks=token_bytes(ranks), special_tokens={})
         known: dict[str, list[int]] = {}
         packed = []
-        for text, lengths in zip(rows.pop("words"), rows.pop("lengths")):
+        for listed, lengths in zip(rows.pop("words"), rows.pop("lengths")):
+            text = zlib.decompress(listed).decode()
             ends = np.cumsum(unpacked_places(lengths)).tolist()
             words = [text[a:b] for a, b in zip([0, *ends], ends)]
             for new in set(words).difference(known):
@@ -91,7 +92,7 @@ def encode_documents(docs: DataFrame, ranks: str, finish: Callable[[pd.DataFrame
 
     grouped = word_blocks(docs).drop("times").mapInPandas(
         group_words, "block long, doc_ids array<long>, lengths array<int>, places binary, "
-                     "words array<struct<group: int, words: string, lengths: binary, places: binary>>")
+                     "words array<struct<group: int, words: binary, lengths: binary, places: binary>>")
     # stored by block, so that the texts stay where they are while the words go round
     table, folder = f"words_{uuid.uuid4().hex}", new_job_dir(spark, "words")
     (grouped.write.option("path", f"{folder}/rows").bucketBy(groups, "block").saveAsTable(table))
