@@ -41,6 +41,7 @@ class WordList:
     def __init__(self) -> None:
         self.number: dict[str, int] = {}
         self.chunks: dict[str, bytes] = {}
+        self.spaced: set[str] = set()
 
     def _places(self, text: str) -> bytes:
         number = self.number
@@ -49,13 +50,17 @@ class WordList:
     def places(self, text: str) -> np.ndarray:
         """The numbers of the words of ``text`` in order.
 
-        A single space always begins a word, so what lies between such spaces is split once
-        and remembered; texts with runs of spaces are split as a whole.
+        A space before a visible character always begins a word, so what lies between such
+        spaces is split once and remembered; texts with other spaces are split as a whole.
         """
         if "  " in text or "\0" in text:
             return np.frombuffer(self._places(text), dtype="<u4")
         pieces = text.replace(" ", "\0 ").split("\0")
-        for new in set(pieces).difference(self.chunks):
+        different = set(pieces)
+        self.spaced.update(p for p in different.difference(self.chunks) if p[:1] == " " and not p[1:2].strip())
+        if not self.spaced.isdisjoint(different):
+            return np.frombuffer(self._places(text), dtype="<u4")
+        for new in different.difference(self.chunks):
             self.chunks[new] = self._places(new)
         return np.frombuffer(b"".join(map(self.chunks.__getitem__, pieces)), dtype="<u4")
 
