@@ -16,10 +16,11 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from panelspark.llm.tables import documents_text, slices
+from panelspark.llm.tables import documents_text, saved, slices
 from panelspark.sources.tables import read_table
 
 GRAMS = 1 << 15  # hashed runs of characters
+SLICE_ROWS = 256
 UNKNOWN = "und"
 
 
@@ -42,7 +43,7 @@ def fit_languages(texts: list[str], languages: list[str], landmarks: int = 256,
                   ridge: float = 1e-4) -> tuple[list[str], np.ndarray]:
     """The languages and, for each, the weight of every run of characters."""
     names = sorted(set(languages))
-    known = np.concatenate([presence(texts[a:b]) for a, b in slices(texts)])
+    known = np.concatenate([presence(texts[a:b]) for a, b in slices(texts, rows=SLICE_ROWS)])
     chosen = known[np.linspace(0, len(known) - 1, min(landmarks, len(known))).astype(int)]
     one_to_rest = np.where(np.array(languages)[:, None] == np.array(names), 1.0, -1.0)
     kernel, between = (known @ chosen.T).astype(np.float64), (chosen @ chosen.T).astype(np.float64)
@@ -56,6 +57,7 @@ def training_sample(docs: DataFrame, learnable: Column, per_language: int) -> Da
     picked = (docs.where(learnable & F.col("lang").isNotNull()).select("doc_id", "lang")
               .withColumn("_place", F.row_number().over(order)).where(F.col("_place") <= per_language)
               .select("doc_id").distinct())
+    picked = saved(picked, "picked-documents")  # of known size, so Spark needn't move the texts to join them
     return (documents_text(docs.where(learnable & F.col("lang").isNotNull()), "lang")
             .join(picked, "doc_id", "left_semi").orderBy("lang", F.xxhash64("doc_id"), "text"))
 
@@ -73,7 +75,7 @@ def identify_languages(docs: DataFrame, learnable: Column, per_language: int = 2
     def predict(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             texts = batch["text"].tolist()
-            for start, end in slices(texts):
+            for start, end in slices(texts, rows=SLICE_ROWS):
                 lang, score = [UNKNOWN] * (end - start), np.zeros(end - start)
                 lettered = [i for i in range(end - start) if any(map(str.isalpha, texts[start + i]))]
                 if not names:
