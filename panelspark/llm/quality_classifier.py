@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelspark.llm.language import remainder
@@ -114,8 +114,9 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, learnable: Column, per_c
     known = (labels.where(learnable & F.col("doc_id").isNotNull() & F.col("quality").isNotNull())
              .groupBy("doc_id").agg((F.max("quality") == 1).alias("good")))
     counts = dict(known.groupBy("good").count().collect())
-    place = F.row_number().over(Window.partitionBy("good").orderBy(F.xxhash64("doc_id"), "doc_id"))
-    picked = known.withColumn("place", place).where(F.col("place") <= per_class).select("doc_id", "good")
+    bad, fine = (known.where(F.col("good") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_class)
+                 for label in (False, True))
+    picked = bad.union(fine)
 
     def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
