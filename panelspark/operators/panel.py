@@ -32,43 +32,45 @@ def mapped_weather(staged: DataFrame, mapping: DataFrame) -> DataFrame:
 
 
 def impute_temperatures(weather: DataFrame, columns=schemas.TEMPERATURES,
-                        keep_original: bool = False) -> DataFrame:
+                        keep_original: bool = False, by: tuple[str, ...] = ()) -> DataFrame:
     """Fills NULL temperatures with the province's mean for that calendar month.
 
     The mean covers every staged year, later ones included, so impute before any year
     filter. A calendar month without any value stays NULL; no rows are created.
-    With ``keep_original`` the unfilled values stay as ``<column>_staged``.
+    With ``keep_original`` the unfilled values stay as ``<column>_staged``. ``by`` names columns
+    that tell several states of the weather apart; each is filled from its own rows.
 
     The means come from a window, so weather is read once. A window's rows are one province's
     Januaries, say: as many as it has stations and years, however large the table is.
     """
-    alike = Window.partitionBy("province_name", "month")
+    alike = Window.partitionBy(*by, "province_name", "month")
     filled = [F.coalesce(F.col(c), F.avg(c).over(alike)).cast(schemas.IMPUTED_DECIMAL).alias(c)
               for c in columns]
     extra = [F.col(c).alias(f"{c}_staged") for c in columns] if keep_original else []
     others = [c for c in schemas.WEATHER_COLUMNS if c not in columns]
-    out = weather.select(*others, *filled, *extra)
-    return out.select(*schemas.WEATHER_COLUMNS, *[f"{c}_staged" for c in columns if keep_original])
+    out = weather.select(*by, *others, *filled, *extra)
+    return out.select(*by, *schemas.WEATHER_COLUMNS, *[f"{c}_staged" for c in columns if keep_original])
 
 
-def pivot_tourism(staged: DataFrame, metrics=schemas.METRIC_COLUMNS) -> DataFrame:
-    """One row per (province, year, month): the largest value of each metric.
+def pivot_tourism(staged: DataFrame, metrics=schemas.METRIC_COLUMNS, by: tuple[str, ...] = ()) -> DataFrame:
+    """One row per (province, year, month), and ``by``: the largest value of each metric.
 
     The largest revision wins, not the latest load; repeated rows change nothing.
     """
-    return (staged.groupBy("province_name", "year", "month")
+    return (staged.groupBy(*by, "province_name", "year", "month")
             .agg(*[F.max(F.when(F.col("metric") == code, F.col("value"))).alias(column)
                    for code, column in metrics]))
 
 
-def build_panel(weather: DataFrame, demand: DataFrame) -> DataFrame:
+def build_panel(weather: DataFrame, demand: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Imputed weather left-joined with pivoted demand, plus ``avg_stay_days``.
 
-    Weather drives the panel: a demand month without a weather row is lost.
+    Weather drives the panel: a demand month without a weather row is lost. With ``by``, rows
+    meet only those of the same state of the data.
     """
-    joined = weather.join(demand, ["province_name", "year", "month"], "left")
+    joined = weather.join(demand, [*by, "province_name", "year", "month"], "left")
     return joined.select(
-        *schemas.WEATHER_COLUMNS, "tourists", "overnight_stays",
+        *by, *schemas.WEATHER_COLUMNS, "tourists", "overnight_stays",
         safe_ratio(F.col("overnight_stays"), F.col("tourists")).alias("avg_stay_days"))
 
 

@@ -2,10 +2,18 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
-from panelspark.operators import correlation, kpis
+from panelspark.operators import correlation, history, kpis, nationwide, residence, staging
+from panelspark.operators.panel import mapped_weather
+from panelspark.plans import common
 from panelspark.plans.common import panel
+from panelspark.sources import landed, series
+
+# the first day of every quarter from 2025-04-01 to 2027-01-01
+QUARTERS = [dt.date(2025 + q // 4, 3 * (q % 4) + 1, 1) for q in range(1, 9)]
 
 
 def yearly_kpis(spark: SparkSession, folder: str) -> DataFrame:
@@ -68,3 +76,21 @@ def correlation_both_metrics(spark: SparkSession, folder: str) -> DataFrame:
 def weather_effect_beyond_season(spark: SparkSession, folder: str) -> DataFrame:
     """How changes of demand over a year follow changes of the weather, per province."""
     return correlation.weather_effect(panel(spark, folder))
+
+
+def weather_effect_nationwide(spark: SparkSession, folder: str) -> DataFrame:
+    """Does weather drive demand? One answer for all provinces, season and nationwide swings held fixed."""
+    return nationwide.nationwide_effect(panel(spark, folder))
+
+
+def demand_by_residence(spark: SparkSession, folder: str) -> DataFrame:
+    """Who follows the temperature, guests from home or from abroad?"""
+    classified = series.classify_series(common.tourism_series(spark, folder), common.mapping(spark, folder))
+    return residence.demand_by_residence(residence.residence_observations(classified), common.weather(spark, folder))
+
+
+def ranking_as_of(spark: SparkSession, folder: str, days: list[dt.date] = QUARTERS) -> DataFrame:
+    """The temperature-demand ranking as it stood at the start of each day, from what had arrived by then."""
+    raw = landed.climate_records(common.climate_files(spark, folder), common.run_timestamp(), carry=("modified",))
+    weather = mapped_weather(staging.stage_climate(raw, carry=("modified",)), common.mapping(spark, folder))
+    return history.ranking_as_of(weather, common.staged_tourism(spark, folder), days)

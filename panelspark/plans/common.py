@@ -11,6 +11,7 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from panelspark.operators import panel as panel_ops
 from panelspark.operators import staging, timeseries
@@ -19,7 +20,8 @@ from panelspark.sources import landed
 from panelspark.sources.tables import read_table
 from panelspark.workspace import new_job_dir
 
-_MATERIALIZED: dict[tuple, tuple[str, tuple[str, ...]]] = {}
+# folder, columns and, where known, the schema of every stored stage
+_MATERIALIZED: dict[tuple, tuple[str, tuple[str, ...], StructType | None]] = {}
 
 
 def run_timestamp() -> Column:
@@ -117,9 +119,10 @@ def materialized(spark: SparkSession, folder: str, kind: str, build,
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
-        entry = _MATERIALIZED[key] = (path, tuple(df.columns))
-    path, columns = entry
-    return spark.read.parquet(path).select(*columns)
+        entry = _MATERIALIZED[key] = (path, tuple(df.columns), df.schema)
+    path, columns, schema = entry
+    # a partitioned table without rows has no file to take a schema from
+    return (spark.read.schema(schema) if schema else spark.read).parquet(path).select(*columns)
 
 
 def panel(spark: SparkSession, folder: str) -> DataFrame:
@@ -152,4 +155,4 @@ def decomposition(spark: SparkSession, folder: str) -> DataFrame:
 
 def remember(spark: SparkSession, folder: str, kind: str, path: str, columns: list[str]) -> None:
     """Records a freshly written stage so later jobs of this session scan it."""
-    _MATERIALIZED[_key(spark, folder, kind)] = (path, tuple(columns))
+    _MATERIALIZED[_key(spark, folder, kind)] = (path, tuple(columns), None)

@@ -26,7 +26,7 @@ JOBS = (
     "correlation_both_metrics", "regularize_series", "missing_months", "gap_filled_series",
     "monthly_profile", "busiest_quietest_month", "tourism_upsert", "climate_upsert", "load_counts",
     "weather_effect_beyond_season", "download_impact", "load_configured_panel",
-    "revisions_by_age", "recovery_after_shock",
+    "revisions_by_age", "recovery_after_shock", "demand_by_residence",
 )
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelspark.operators import forecast, insights, timeseries
+from panelspark.operators import forecast, insights, segments, timeseries
 from panelspark.operators.decomposition import stl_decompose
 from panelspark.operators.stl import StlSettings
 from panelspark.plans.common import decomposition, filled_series, regular_series
@@ -39,6 +39,11 @@ def monthly_profile(spark: SparkSession, folder: str) -> DataFrame:
     return timeseries.monthly_profile(filled_series(spark, folder))
 
 
+def province_segments(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
+    """Provinces grouped by how their travellers spread over the year: summer, winter, all year."""
+    return segments.province_segments(monthly_profile(spark, folder).where(F.col("metric") == "tourists"), k)
+
+
 def busiest_quietest_month(spark: SparkSession, folder: str) -> DataFrame:
     """Busiest and quietest calendar month of each decomposable series."""
     return timeseries.busiest_quietest(timeseries.monthly_profile(filled_series(spark, folder)))
