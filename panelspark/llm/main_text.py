@@ -2,8 +2,9 @@
 
 Blocks of text that share a path of tags from the root play the same part in a page.
 Article text has long blocks with much punctuation; menus, notices and links have short ones
-with little. Each path is therefore weighed by its text and punctuation per block. Headings,
-lists and other short blocks are kept where they stand in the element that holds the article.
+with little. Each path is therefore weighed by its text and punctuation per block, evened out with
+the paths beside it. Headings, lists and other short blocks are kept where they stand in the
+element that holds the article; lists of links are menus there too.
 """
 
 from __future__ import annotations
@@ -30,6 +31,8 @@ LEFT_OUT_NAMES = set("ad ads advert advertisement advertising banner breadcrumb
 COMMENTS = {"comment", "comments", "disqus"}  # these can be longer than the article
 # words of names that tell what an element has or allows, not what it is: "no-sidebar", "comments-open"
 SETTINGS = set("no not has have with without open opened closed enabled disabled".split())
+# words that make a header the article's own: "entry-header"
+ARTICLE_NAMES = set("article content entry post story".split())
 # elements that belong to the text around them
 INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark nobr q rp rt ruby s "
              "samp small span strike strong sub sup time tt u var".split())
@@ -39,14 +42,23 @@ HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 CLOSED_BY = {"li": ({"li"}, {"ul", "ol"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
              "tr": ({"tr", "td", "th"}, {"table"}), "td": ({"td", "th"}, {"tr", "table"}),
              "th": ({"td", "th"}, {"tr", "table"})}
+BESIDE = 0.1  # share of a path's weight that comes from each of the paths before and after it
 AROUND = 0.9  # of the running text that the element taken for the article's holds
 PUNCTUATION = re.compile(r"[.,;:!?…。，、！？]")
 
 
-def left_out_names(names: list[str]) -> set[str]:
-    """The words by which an element with these names is to be left out."""
-    parts = [[w for w in re.split("[_-]+", name) if w] for name in names]
-    return {w for p in parts if p and not SETTINGS & set(p) for w in (p[0], p[-1])} & LEFT_OUT_NAMES
+def left_out_names(names: list[str], in_article: bool) -> set[str]:
+    """The words by which an element with these names is to be left out.
+
+    The header of an article holds its headline and is part of it.
+    """
+    found = set()
+    for name in names:
+        parts = [w for w in re.split("[_-]+", name) if w]
+        if parts and not SETTINGS.intersection(parts):
+            own = in_article or ARTICLE_NAMES.intersection(parts)
+            found |= {parts[0], parts[-1]} - ({"header"} if own else set())
+    return found & LEFT_OUT_NAMES
 
 
 class Block(NamedTuple):
@@ -94,7 +106,8 @@ class TextBlocks(HTMLParser):
         hidden = bool(self.open and self.open[-1][2])
         if tag == "a":
             self.in_link = True
-        unwanted = left_out_names(names) if names and tag not in ("html", "body") else set()
+        in_article = any(name in ("article", "main") for name, _, _ in self.open)
+        unwanted = left_out_names(names, in_article) if names and tag not in ("html", "body") else set()
         if tag in INLINE and not unwanted:
             return
         self.end_block()
@@ -104,7 +117,8 @@ class TextBlocks(HTMLParser):
             self.close_last({"p"}, {"article", "main", "section", "div", "td", "li", "blockquote", "body"})
             hidden = bool(self.open and self.open[-1][2])
         words = {w for n in names for w in re.split("[_-]+", n)}
-        self.open.append((tag, ".".join([tag, *sorted(words)]), hidden or tag in LEFT_OUT or bool(unwanted & COMMENTS)))
+        self.open.append((tag, ".".join([tag, *sorted(words)]), hidden or bool(unwanted & COMMENTS)
+                          or tag in LEFT_OUT and not (tag == "header" and in_article)))
         if unwanted and tag not in ("article", "main"):
             self.doubtful.add(self.count)
         self.numbers.append(self.count)
@@ -146,6 +160,27 @@ def article(path: tuple[str, ...]) -> tuple[str, ...]:
     return ()
 
 
+def smoothed(weight: dict[tuple[str, ...], float]) -> dict[tuple[str, ...], float]:
+    """Weights of paths, in page order, with a share of those of the paths beside them."""
+    values = list(weight.values())
+    around = [values[0], *values, values[-1]]
+    return {path: (1 - 2 * BESIDE) * w + BESIDE * (before + after)
+            for (path, w), before, after in zip(weight.items(), around, around[2:])}
+
+
+def without_menus(blocks: list[Block]) -> list[Block]:
+    """Leaves out lists of links: blocks on one path in one element, most of them links without punctuation.
+
+    A single link is none, nor are links among paragraphs or references written as sentences.
+    """
+    lists: dict[tuple, list[Block]] = defaultdict(list)
+    for b in blocks:
+        lists[b.path, b.elements[-2:-1]].append(b)
+    menus = {key for key, found in lists.items() if len(found) > 1 and 2 * sum(b.links for b in found) > len(found)
+             and sum(len(PUNCTUATION.findall(b.text)) for b in found) < len(found)}
+    return [b for b in blocks if (b.path, b.elements[-2:-1]) not in menus]
+
+
 def marked_text(blocks: list[Block], weight: dict[tuple[str, ...], float], threshold: float) -> list[Block]:
     """The blocks of marked articles that weigh at least ``threshold`` of the heaviest one."""
     total: dict[tuple[str, ...], float] = defaultdict(float)
@@ -153,7 +188,7 @@ def marked_text(blocks: list[Block], weight: dict[tuple[str, ...], float], thres
         total[article(b.path)] += weight[b.path]
     total.pop((), None)
     least = threshold * max(total.values())
-    return [b for b in blocks if total.get(article(b.path), -1) >= least]
+    return without_menus([b for b in blocks if total.get(article(b.path), -1) >= least])
 
 
 def unmarked_text(blocks: list[Block], weight: dict[tuple[str, ...], float], threshold: float) -> list[Block]:
@@ -178,8 +213,8 @@ def unmarked_text(blocks: list[Block], weight: dict[tuple[str, ...], float], thr
 def main_text(html: str, threshold: float = 0.5) -> str:
     """The article's blocks in page order, two line feeds between them; empty if there are none.
 
-    Every path weighs the mean text length of its blocks times their mean punctuation. Where a
-    page marks its articles, only these count. Elsewhere, paths of at least ``threshold`` of the
+    Every path weighs the mean text length of its blocks times their mean punctuation, smoothed along
+    the page. Where a page marks its articles, only these count, without the menus in them. Elsewhere, paths of at least ``threshold`` of the
     weight of the path with most text are the article's, wherever they stand, and so are the
     other blocks of the innermost element around nearly all of that text.
     """
@@ -192,9 +227,9 @@ def main_text(html: str, threshold: float = 0.5) -> str:
     for b in blocks:
         for i, n in enumerate((1, len(b.text), len(PUNCTUATION.findall(b.text)))):
             sums[b.path][i] += n
-    weight = {path: chars / n * (1 + marks / n) for path, (n, chars, marks) in sums.items()}
     if not blocks:
         return ""
+    weight = smoothed({path: chars / n * (1 + marks / n) for path, (n, chars, marks) in sums.items()})
     choose = marked_text if any(article(path) for path in sums) else unmarked_text
     return "\n\n".join(b.text for b in choose(blocks, weight, threshold))
 
