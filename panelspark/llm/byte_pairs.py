@@ -25,6 +25,8 @@ from panelspark.llm.word_blocks import WORDS, packed_places, unpacked_places, wo
 from panelspark.sources.tables import read_table
 from panelspark.workspace import new_job_dir
 
+GROUP_CHARS = 2_000_000_000  # of text whose words one group may hold; bounds what a task encodes at once
+
 
 @functools.cache
 def token_bytes(path: str) -> dict[bytes, int]:
@@ -44,11 +46,13 @@ def encode_documents(docs: DataFrame, ranks: str, finish: Callable[[pd.DataFrame
     """``doc_id`` and ``ids`` (little-endian unsigned 32-bit integers) of each whole text.
 
     A null text counts as empty and has no ids; repeated rows are all encoded. Words travel in
-    packed groups, one of each block for each shuffle partition. ``finish`` may turn these rows,
+    packed groups, whose number grows with the texts. ``finish`` may turn these rows,
     a block at a time, into others with the given ``columns``, where they are made.
     """
     spark = docs.sparkSession
-    groups = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    chars = docs.agg(F.sum(F.char_length("text"))).first()[0] or 0
+    groups = max(partitions, chars // GROUP_CHARS)
 
     def group_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -95,12 +99,14 @@ def encode_documents(docs: DataFrame, ranks: str, finish: Callable[[pd.DataFrame
                      "words array<struct<group: int, words: binary, lengths: binary, places: binary>>")
     # stored by block, so that the texts stay where they are while the words go round
     table, folder = f"words_{uuid.uuid4().hex}", new_job_dir(spark, "words")
-    (grouped.write.option("path", f"{folder}/rows").bucketBy(groups, "block").saveAsTable(table))
+    (grouped.write.option("path", f"{folder}/rows").bucketBy(partitions, "block").saveAsTable(table))
     blocks = spark.table(table)
     encoded = (blocks.select("block", F.explode("words").alias("w")).select("block", "w.*")
                .groupBy("group").applyInPandas(encode, "block long, places binary, lengths binary, ids binary"))
-    return (blocks.drop("words").groupBy("block").cogroup(encoded.groupBy("block"))
-            .applyInPandas(reassemble, columns))
+    found = (blocks.drop("words").groupBy("block").cogroup(encoded.groupBy("block"))
+             .applyInPandas(reassemble, columns))
+    spark.sql(f"DROP TABLE {table}")  # only the name, which the rows no longer need; their files stay
+    return found
 
 
 def decoded_text(ids: bytes, ranks: str) -> bytes:
