@@ -21,7 +21,7 @@ from panelspark.llm.tables import documents_text
 # how the vocabulary's texts are split into words
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 BLOCK_CHARS = 8_000_000
-
+STOPS = (",", ".", ";", ":", "!", "?")
 
 
 def packed_places(places: np.ndarray) -> bytes:
@@ -45,6 +45,10 @@ class WordList:
 
     def _places(self, text: str) -> bytes:
         number = self.number
+        if text[text[:1] == " ":].isalpha():
+            return number.setdefault(text, len(number)).to_bytes(4, "little")
+        if text.endswith(STOPS) and text[text[:1] == " ":-1].isalpha():
+            return self._places(text[:-1]) + number.setdefault(text[-1], len(number)).to_bytes(4, "little")
         return np.array([number.setdefault(w, len(number)) for w in WORDS.findall(text)], dtype="<u4").tobytes()
 
     def places(self, text: str) -> np.ndarray:
