@@ -31,8 +31,8 @@ PART_SIZE = 6  # elements to a part in the largest sets of a band
 GROUP_SIGNATURES = 2_000_000
 GROUP_PAIRS = 4_000
 GROUP_MEMBERS = 100_000
-SAMPLE = 4_000  # sets in which frequent shingles are looked up
-FREQUENT = 0.01
+FREQUENT = 0.01  # share of all sets
+UNNOTICED = FREQUENT / 4  # how far a count of it may be off
 
 # size bands, each a third wider than the last: a partner is in the same or the next one
 BANDS = np.unique(np.ceil((100 / PERCENT) ** np.arange(100)).astype(np.int64))
@@ -131,16 +131,32 @@ def describe_sets(docs: DataFrame) -> DataFrame:
 
 
 def frequent_shingles(texts: DataFrame, documents: int) -> np.ndarray:
-    """Shingles in over one percent of a sample of the different sets: a fixed number at most."""
-    def list_all(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for rows, sets in _sets(batches):
-            yield pd.DataFrame({"node": np.repeat(rows["node"].to_numpy(), [len(s) for s in sets]),
-                                "shingle": np.concatenate(sets).view(np.int64)})
+    """Shingles in over one percent of the different sets, counted over all texts.
 
-    step = 1 + documents // SAMPLE
-    counted = (texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(step)) == 0)
-               .mapInPandas(list_all, "node long, shingle long").distinct()
-               .groupBy("shingle").count().where(F.col("count") > max(FREQUENT * documents / step, 2)))
+    A task counts each of its different sets once, and forgets shingles as long as they are in too
+    few of them: a count is off by at most a quarter of the threshold, and memory stays bounded.
+    """
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        seen: set[int] = set()
+        known, times = np.zeros(0, dtype=np.uint64), np.zeros(0, dtype=np.int64)
+        for rows, sets in _sets(batches):
+            new = {n: s for n, s in zip(rows["node"].tolist(), sets) if len(s) and n not in seen}
+            if not new:
+                continue
+            forgotten = int(UNNOTICED * len(seen))  # a shingle met now may have been in so many sets before
+            seen.update(new)
+            found, held = np.unique(np.concatenate(list(new.values())), return_counts=True)
+            old = np.isin(found, known, assume_unique=True)
+            times[np.searchsorted(known, found[old])] += held[old]
+            known = np.concatenate([known, found[~old]])
+            times = np.concatenate([times, held[~old] + forgotten])
+            kept = np.flatnonzero(times > int(UNNOTICED * len(seen)))
+            kept = kept[np.argsort(known[kept])]
+            known, times = known[kept], times[kept]
+        yield pd.DataFrame({"shingle": known.view(np.int64), "sets": times})
+
+    counted = (texts.mapInPandas(count, "shingle long, sets long").groupBy("shingle").agg(F.sum("sets").alias("sets"))
+               .where(F.col("sets") > max(FREQUENT * documents, 2)))
     return np.sort(np.array([r[0] for r in counted.collect()], dtype=np.int64).view(np.uint64))
 
 

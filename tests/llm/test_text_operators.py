@@ -58,6 +58,16 @@ def shingles(text):
     return {tuple(words[i:i + 5]) for i in range(max(len(words) - 4, 1))} if words else set()
 
 
+def test_frequent_shingles_are_counted_over_all_texts(spark):
+    # made-up texts; only some with an odd hash hold the passage, so half of all texts don't show it
+    quotes = (F.col("id") % 33 == 0) & (F.pmod(F.xxhash64("id"), F.lit(2)) == 1)
+    text = F.concat(F.when(quotes, "one passage that many quote ").otherwise(""),
+                    *[F.concat(F.lit(f"w{i}x"), "id", F.lit(" ")) for i in range(6)])
+    texts = spark.range(0, 6000, 1, 3).select(F.col("id").alias("doc_id"), text.alias("text"))
+    found = near_copies.frequent_shingles(texts, 6000)
+    assert found.tolist() == near_copies.shingle_sets(["one passage that many quote"])[0].tolist()
+
+
 def test_near_copies_equal_all_pairs(docs, empty):
     sets = {r[0]: shingles(r[1]) for r in ROWS}
     group = {i: i for i in sets}
