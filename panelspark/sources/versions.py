@@ -72,8 +72,9 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFram
 
 def replace_parts(df: DataFrame, path: str, part: str) -> None:
     """Replaces those parts of the table at ``path`` whose number in the column ``part`` occurs in
-    ``df``, all at once; other parts stay as they are."""
-    version, rows, parts = _store(df, path, (part,), part)
+    ``df``, all at once; other parts stay as they are. A part's rows are brought together first, so
+    that it has few files."""
+    version, rows, parts = _store(df.hint("rebalance", part), path, (part,), part)
     if rows:
         _switch(df.sparkSession, path, version, parts)
 

@@ -82,3 +82,10 @@ def test_published_panel(spark, data_dir):
         assert sorted(map(str, found.collect())) == sorted(map(str, panel.collect()))
     pipeline.build_panel(spark, folder)
     assert spark.newSession().table("mart_weather_tourism").count() == panel.count()
+
+
+def test_a_replaced_part_has_few_files(spark, tmp_path):
+    rows = spark.range(0, 400, 1, 8).select("id", (F.col("id") % 5).cast("int").alias("bucket"))
+    versions.replace_parts(rows, str(tmp_path), "bucket")
+    assert len(list(tmp_path.glob("data/*/*/*.parquet"))) == 5
+    assert versions.read_parts(spark, str(tmp_path), "bucket", rows.schema).count() == 400
