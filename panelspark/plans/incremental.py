@@ -49,14 +49,15 @@ def merge_tourism_loads(spark: SparkSession, path: str, staged: DataFrame) -> No
     """Merges staged demand rows into the curated table at ``path``.
 
     The merge appends one figure for each key and load in ``staged``, and reads only figures of
-    loads of the same days, to tell which of them are new.
+    loads of the same days, to tell which of them are new. The figures of a day are brought together
+    before they are written, so that the table's files don't multiply with the days of a merge.
     """
     figures = upsert.load_figures(staged).withColumn("loaded_on", F.to_date("first_loaded")).persist()
     try:
         days = [r[0] for r in figures.select("loaded_on").distinct().collect()]  # named, so that others aren't read
         known = _figures(spark, path).where(F.col("loaded_on").isin(days))
         since = F.lit(versions.current_version(spark, f"{path}/curated"))
-        (upsert.without_known_loads(figures, known).withColumn("since", since)
+        (upsert.without_known_loads(figures, known).withColumn("since", since).hint("rebalance", "loaded_on")
          .write.mode("append").partitionBy("since", "loaded_on").parquet(f"{path}/figures"))
     finally:
         figures.unpersist()

@@ -55,6 +55,18 @@ def test_a_merge_writes_no_more_than_its_load(spark):
     assert spark.read.parquet(f"{path}/figures").count() == before + 1
 
 
+def test_a_merge_writes_few_files_however_many_days_it_covers(spark):
+    days = [dt.datetime(2024, 1, day) for day in range(1, 7)]  # loads made up for the test
+    staged = spark.range(600).select(
+        F.concat(F.lit("P"), F.col("id") % 50).alias("province_name"), F.lit("viajeros").alias("metric"),
+        F.lit(2020).alias("year"), F.lit(1).alias("month"), F.col("id").cast(schemas.MEASURE_DECIMAL).alias("value"),
+        F.element_at(F.array(*map(F.lit, days)), (F.col("id") % 6 + 1).cast("int")).cast("timestamp_ntz").alias("extracted_at"))
+    path = new_job_dir(spark, "t")
+    merge_tourism_loads(spark, path, staged)
+    assert len(list(Path(path).glob("figures/*/*/*.parquet"))) == len(days)
+    assert by_key(curated_demand(spark, path)) == by_key(curated_directly(staged))
+
+
 def landed_files(spark, items):
     return spark.createDataFrame(items, "path string, modified timestamp, length bigint, content string")
 
