@@ -8,7 +8,7 @@ from collections.abc import Iterator
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelspark.workspace import new_job_dir
+from panelspark.workspace import saved as saved
 
 
 def documents_text(docs: DataFrame, *more: str) -> DataFrame:
@@ -19,16 +19,6 @@ def documents_text(docs: DataFrame, *more: str) -> DataFrame:
     return docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), *more)
 
 
-def saved(df: DataFrame, job: str) -> DataFrame:
-    """``df`` written once to the shared folder and read back.
-
-    What is costly to compute is computed once, and a lost executor costs only a reread.
-    """
-    path = f"{new_job_dir(df.sparkSession, job)}/rows"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def numbered_within(df: DataFrame, group: str, order: list[Column], name: str, cells: int) -> DataFrame:
     """Adds ``name``: gapless numbers from 0 within each ``group``, however large a group is.
 

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelspark.operators.timeseries import fill_gaps
+from panelspark.workspace import saved
 
 SERIES_KEYS = ("province_name", "metric")
 YEAR = 12
@@ -51,13 +52,13 @@ def forecast_with_test(regular: DataFrame, keys=SERIES_KEYS, min_months: int = M
 
     ``regular`` holds regular series with gaps. Series of fewer than ``min_months`` months or
     without any value give no rows. ``actual`` is the held-out value and ``naive`` the
-    gap-filled value of a year earlier.
+    gap-filled value of a year earlier. The gap-filled series are stored, as each is read several times.
     """
     keys = list(keys)
-    filled = fill_gaps(regular, keys, min_months).where("decomposable")
+    filled = saved(fill_gaps(regular, keys, min_months).where("decomposable"), "filled-series")
     ends = filled.groupBy(*keys).agg(F.max("date").alias("end"))
     earlier = regular.join(ends, keys).where(F.col("date") <= F.add_months("end", -YEAR)).drop("end")
-    forecasts = (next_year(fill_gaps(earlier, keys), keys).withColumn("part", F.lit("test"))
+    forecasts = (next_year(saved(fill_gaps(earlier, keys), "earlier-series"), keys).withColumn("part", F.lit("test"))
                  .unionByName(next_year(filled, keys).withColumn("part", F.lit("future"))))
     known = filled.select(*keys, "date", F.when(~F.col("filled"), F.col("value")).alias("actual"))
     year_before = filled.select(*keys, F.add_months("date", YEAR).alias("date"), F.col("value").alias("naive"))

@@ -102,3 +102,13 @@ def test_insights_of_a_constant_series(spark):
     row = insights.series_insights(stl_decompose(filled)).first()
     assert row["months"] == 40 and row["direction"] == "decline"
     assert row["amplitude"] == row["drop_value"] == row["spike_value"] == row["change_pct"] == row["impact_pct"] == 0
+
+
+def test_forecasts_read_stored_series(spark, capsys):
+    months = spark.range(48).select(F.lit("A").alias("province_name"), F.lit("tourists").alias("metric"),
+                                    F.expr("add_months(date'2019-01-01', cast(id as int))").alias("date"),
+                                    F.col("id").cast("double").alias("value"))
+    found = forecast.forecast_with_test(months)
+    found.explain()
+    assert "Window" not in capsys.readouterr().out  # gaps are filled once, not by every reader
+    assert found.count() == 24
