@@ -31,8 +31,9 @@ PART_SIZE = 6  # elements to a part in the largest sets of a band
 GROUP_SIGNATURES = 2_000_000
 GROUP_PAIRS = 4_000
 GROUP_MEMBERS = 100_000
-FREQUENT = 0.01  # share of all sets
-UNNOTICED = FREQUENT / 4  # how far a count of it may be off
+FREQUENT = 0.01  # share of all documents
+CELLS = 1 << 18  # of the hash domain, in which shingles are counted together
+BLOCKS = 256  # in which the counts of cells travel
 
 # size bands, each a third wider than the last: a partner is in the same or the next one
 BANDS = np.unique(np.ceil((100 / PERCENT) ** np.arange(100)).astype(np.int64))
@@ -110,6 +111,11 @@ def folded(sketches: list[bytes]) -> np.ndarray:
     return rows
 
 
+def cells_of(shingles: np.ndarray) -> np.ndarray:
+    """The cell of the hash domain that each shingle is in."""
+    return (shingles // np.uint64((1 << 64) // CELLS)).astype(np.int64)
+
+
 def _sets(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[pd.DataFrame, list[np.ndarray]]]:
     """Batches without their texts, which are given as sets; ``node`` is a 64-bit hash of the set."""
     for batch in batches:
@@ -130,33 +136,44 @@ def describe_sets(docs: DataFrame) -> DataFrame:
     return documents_text(docs).mapInPandas(describe, "doc_id long, n_shingles long, node long, sketch binary")
 
 
+def crowded_cells(texts: DataFrame, least: float) -> np.ndarray:
+    """For each cell of the hash domain, whether its shingles occur more than ``least`` times in all.
+
+    The counts of a task take the same room however many texts it reads.
+    """
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held = np.zeros(CELLS, dtype=np.int64)
+        for _, sets in _sets(batches):
+            held += np.bincount(cells_of(np.concatenate(sets)), minlength=CELLS)
+        yield pd.DataFrame({"block": range(BLOCKS), "held": [h.tobytes() for h in held.reshape(BLOCKS, -1)]})
+
+    def crowded(rows: pd.DataFrame) -> pd.DataFrame:
+        held = sum(np.frombuffer(h, dtype=np.int64) for h in rows["held"])
+        return pd.DataFrame({"cell": rows["block"].iloc[0] * len(held) + np.flatnonzero(held > least)})
+
+    found = texts.mapInPandas(count, "block int, held binary").groupBy("block").applyInPandas(crowded, "cell int")
+    return np.isin(np.arange(CELLS), [r[0] for r in found.collect()])
+
+
 def frequent_shingles(texts: DataFrame, documents: int) -> np.ndarray:
-    """Shingles in over one percent of the different sets, counted over all texts.
+    """Shingles in over one percent of the documents, counted exactly over all texts.
 
-    A task counts each of its different sets once, and forgets shingles as long as they are in too
-    few of them: a count is off by at most a quarter of the threshold, and memory stays bounded.
+    A shingle can't be in more documents than its cell has entries, so only those in crowded
+    cells are counted one by one.
     """
+    least = max(FREQUENT * documents, 2)
+    crowded = crowded_cells(texts, least)
+    if not crowded.any():
+        return np.zeros(0, dtype=np.uint64)
+
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        seen: set[int] = set()
-        known, times = np.zeros(0, dtype=np.uint64), np.zeros(0, dtype=np.int64)
-        for rows, sets in _sets(batches):
-            new = {n: s for n, s in zip(rows["node"].tolist(), sets) if len(s) and n not in seen}
-            if not new:
-                continue
-            forgotten = int(UNNOTICED * len(seen))  # a shingle met now may have been in so many sets before
-            seen.update(new)
-            found, held = np.unique(np.concatenate(list(new.values())), return_counts=True)
-            old = np.isin(found, known, assume_unique=True)
-            times[np.searchsorted(known, found[old])] += held[old]
-            known = np.concatenate([known, found[~old]])
-            times = np.concatenate([times, held[~old] + forgotten])
-            kept = np.flatnonzero(times > int(UNNOTICED * len(seen)))
-            kept = kept[np.argsort(known[kept])]
-            known, times = known[kept], times[kept]
-        yield pd.DataFrame({"shingle": known.view(np.int64), "sets": times})
-
-    counted = (texts.mapInPandas(count, "shingle long, sets long").groupBy("shingle").agg(F.sum("sets").alias("sets"))
-               .where(F.col("sets") > max(FREQUENT * documents, 2)))
+        for _, sets in _sets(batches):
+            every = np.concatenate(sets)
+            found, held = np.unique(every[crowded[cells_of(every)]], return_counts=True)
+            yield pd.DataFrame({"shingle": found.view(np.int64), "documents": held})
+
+    counted = (texts.mapInPandas(count, "shingle long, documents long").groupBy("shingle")
+               .agg(F.sum("documents").alias("documents")).where(F.col("documents") > least))
     return np.sort(np.array([r[0] for r in counted.collect()], dtype=np.int64).view(np.uint64))
 
 
@@ -294,9 +311,9 @@ def near_copy_groups(docs: DataFrame) -> DataFrame:
     """
     described = saved(describe_sets(docs), "shingle-sets")
     classes = saved(described.where((F.col("n_shingles") > 0) & F.col("doc_id").isNotNull()).groupBy("node").agg(
-        F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("sketch").alias("sketch")),
-        "set-classes")
-    total = classes.agg(F.count(F.lit(1)), F.coalesce(F.sum("n_shingles"), F.lit(0))).first()
+        F.min("doc_id").alias("doc_id"), F.count(F.lit(1)).alias("documents"), F.first("n_shingles").alias("n_shingles"),
+        F.first("sketch").alias("sketch")), "set-classes")
+    total = classes.agg(*[F.coalesce(F.sum(c), F.lit(0)) for c in ("documents", "n_shingles")]).first()
     texts = documents_text(docs.where(F.col("doc_id").isNotNull()))
     shared = saved(shared_signatures(texts, frequent_shingles(texts, total[0]), 1 + total[1] // GROUP_SIGNATURES),
                    "shared-signatures")

@@ -68,6 +68,25 @@ def test_frequent_shingles_are_counted_over_all_texts(spark):
     assert found.tolist() == near_copies.shingle_sets(["one passage that many quote"])[0].tolist()
 
 
+def test_frequent_shingles_are_counted_exactly(spark):
+    # made-up texts; three passages in so many of the last documents, of which over 120 are many
+    held = {"first passage that some quote": 121, "second passage that some quote": 120, "third passage that some quote": 100}
+    quotes = [F.when(F.col("id") >= 12000 - n, F.lit(f"{p} ")).otherwise("") for p, n in held.items()]
+    own = [F.concat(F.lit(f"w{i}x"), "id", F.lit(" ")) for i in range(6)]
+    texts = spark.range(0, 12000, 1, 1).select(F.col("id").alias("doc_id"), F.concat(*own[:5], quotes[0], own[5], quotes[1],
+                                                                                   own[0], quotes[2]).alias("text"))
+    found = near_copies.frequent_shingles(texts, 12000)
+    assert found.tolist() == near_copies.shingle_sets(["first passage that some quote"])[0].tolist()
+
+
+def test_rare_shingles_crowd_no_cell_however_few_texts_a_task_has(spark):
+    text = F.concat(*[F.concat(F.lit(f"w{i}x"), "id", F.lit(" ")) for i in range(9)])  # made up for the test
+    texts = spark.range(0, 3000, 1, 40).select(F.col("id").alias("doc_id"), text.alias("text"))
+    assert not near_copies.crowded_cells(texts, 30).any()
+    quoting = texts.withColumn("text", F.lit("one passage that many quote"))
+    assert near_copies.crowded_cells(quoting, 2999).sum() == 1 and not near_copies.crowded_cells(quoting, 3000).any()
+
+
 def test_near_copies_equal_all_pairs(docs, empty):
     sets = {r[0]: shingles(r[1]) for r in ROWS}
     group = {i: i for i in sets}
