@@ -31,9 +31,11 @@ PART_SIZE = 6  # elements to a part in the largest sets of a band
 GROUP_SIGNATURES = 2_000_000
 GROUP_PAIRS = 4_000
 GROUP_MEMBERS = 100_000
+PAIRS_AT_ONCE = 500_000  # crowds repeat pairs, which are dropped each time so many have come
 FREQUENT = 0.01  # share of all documents
 CELLS = 1 << 18  # of the hash domain, in which shingles are counted together
 BLOCKS = 256  # in which the counts of cells travel
+HASHED_AT_ONCE = 1 << 18  # characters; hashing takes some fifty bytes for each
 
 # size bands, each a third wider than the last: a partner is in the same or the next one
 BANDS = np.unique(np.ceil((100 / PERCENT) ** np.arange(100)).astype(np.int64))
@@ -121,7 +123,8 @@ def _sets(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[pd.DataFrame, list[
     for batch in batches:
         texts = batch.pop("text").tolist()
         for start, end in slices(texts):
-            sets = shingle_sets(texts[start:end])
+            some = texts[start:end]
+            sets = [s for a, b in slices(some, HASHED_AT_ONCE) for s in shingle_sets(some[a:b])]
             nodes = np.array([xxhash.xxh3_64_intdigest(s.tobytes()) for s in sets], dtype=np.uint64).view(np.int64)
             yield batch.iloc[start:end].assign(node=nodes), sets
 
@@ -202,16 +205,20 @@ def shared_signatures(texts: DataFrame, frequent: np.ndarray, groups: int) -> Da
                                columns=["group", "ids", "owners", "signatures"])
 
     def meet(rows: pd.DataFrame) -> pd.DataFrame:
-        packed = np.frombuffer(b"".join(rows["signatures"]), dtype=np.uint8).reshape(-1, 5)
-        values = np.zeros((len(packed), 8), dtype=np.uint8)
-        values[:, :5] = packed
+        ids, owners, packed = (np.frombuffer(b"".join(rows[c]), dtype=kind) for c, kind in (
+            ("ids", "<i8"), ("owners", "<u4"), ("signatures", np.uint8)))
+        values = np.zeros((len(owners), 8), dtype=np.uint8)
+        values[:, :5] = packed.reshape(-1, 5)
         values = values.view("<u8").ravel()
-        ids = np.concatenate([np.frombuffer(i, dtype="<i8")[np.frombuffer(o, dtype="<u4")]
-                              for i, o in zip(rows["ids"], rows["owners"])])
         order = np.argsort(values, kind="stable")
-        same = values[order][1:] == values[order][:-1]
-        order = order[np.append(same, False) | np.insert(same, 0, False)]  # signatures met more than once
-        order = order[np.lexsort((ids[order], values[order]))]
+        values = values[order]
+        same = values[1:] == values[:-1]
+        met = np.append(same, False) | np.insert(same, 0, False)  # signatures met more than once
+        order, values = order[met], values[met]
+        # owners are numbered within their row, so only those of the signatures left are looked up
+        known, held = (np.cumsum([0, *(len(x) // size for x in rows[c])]) for c, size in (("ids", 8), ("owners", 4)))
+        ids = ids[known[np.searchsorted(held, order, side="right") - 1] + owners[order]]
+        order = np.lexsort((ids, values))
         values, ids = values[order], ids[order]
         new = np.append(True, (values[1:] != values[:-1]) | (ids[1:] != ids[:-1]))[:len(values)]
         values, ids = values[new], ids[new]
@@ -276,7 +283,7 @@ def unsettled_pairs(shared: DataFrame, components: DataFrame, classes: DataFrame
         crowd, lead, ids, part, size = (rows[c].to_numpy() for c in ("crowd", "lead", "node", "component", "n_shingles"))
         sketches = rows["sketch"].tolist()
         cuts = np.flatnonzero(np.concatenate([[True], crowd[1:] != crowd[:-1], [True]])).tolist()
-        found = [np.zeros((2, 0), dtype=np.int64)]
+        found, new = [np.zeros((2, 0), dtype=np.int64)], 0
         for start, end in zip(cuts[:-1], cuts[1:]):
             parts, times = np.unique(part[start:end], return_counts=True)
             main = parts[times.argmax()]  # pairs within it are settled, so only the others look around
@@ -285,7 +292,11 @@ def unsettled_pairs(shared: DataFrame, components: DataFrame, classes: DataFrame
                 rest = start + np.flatnonzero((part[start:end] != part[i]) & (ids[start:end] != lead[i]))
                 near = rest[np.bitwise_count(bits[rest - start] ^ bits[i - start]).sum(axis=1) <= (
                     (100 - PERCENT) * (size[rest] + size[i]) // (100 + PERCENT))]
-                found.append(np.sort([np.full(len(near), ids[i]), ids[near]], axis=0))
+                if len(near):
+                    found.append(np.sort([np.full(len(near), ids[i]), ids[near]], axis=0))
+                    new += len(near)
+                if new > PAIRS_AT_ONCE:
+                    found, new = [np.unique(np.concatenate(found, axis=1), axis=1)], 0
         return pd.DataFrame(np.unique(np.concatenate(found, axis=1), axis=1).T, columns=["a", "b"])
 
     crowds = shared.where(F.size("members") > 2).select(

@@ -16,7 +16,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelspark.llm.tables import documents_text, saved
+from panelspark.llm.tables import documents_text, saved, slices
 from panelspark.sources.tables import read_table
 
 SPACES = " \t\n\v\f\r"  # words are what stands between these
@@ -67,8 +67,11 @@ def measured_documents(docs: DataFrame) -> DataFrame:
     def measure_all(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         names = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "lines"]
         for batch in batches:
-            found = pd.DataFrame([measure(t) for t in batch.pop("text")], columns=names, index=batch.index)
-            yield batch.assign(doc_id=batch["doc_id"].astype("Int64")).join(found)
+            texts = batch.pop("text").tolist()
+            batch = batch.assign(doc_id=batch["doc_id"].astype("Int64"))
+            for start, end in slices(texts):  # the lines of a text take more room than the text
+                rows = batch.iloc[start:end]
+                yield rows.join(pd.DataFrame([measure(t) for t in texts[start:end]], columns=names, index=rows.index))
 
     text = documents_text(docs, F.coalesce("source", F.lit("")).alias("source"))
     return text.select(document_key().alias("_key"), "source", "doc_id", "text").mapInPandas(measure_all, MEASURES)

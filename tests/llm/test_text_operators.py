@@ -4,10 +4,12 @@ import hashlib
 import os
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -87,6 +89,15 @@ def test_rare_shingles_crowd_no_cell_however_few_texts_a_task_has(spark):
     assert near_copies.crowded_cells(quoting, 2999).sum() == 1 and not near_copies.crowded_cells(quoting, 3000).any()
 
 
+def test_hashing_many_texts_takes_little_room():
+    texts = [f"{i} " + "some made-up words of a text " * 70 for i in range(950)]  # 1.9 million characters
+    tracemalloc.start()
+    found = [s for _, sets in near_copies._sets(iter([pd.DataFrame({"text": texts})])) for s in sets]
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(found) == len(texts) and most < 30e6
+
+
 def test_near_copies_equal_all_pairs(docs, empty):
     sets = {r[0]: shingles(r[1]) for r in ROWS}
     group = {i: i for i in sets}
